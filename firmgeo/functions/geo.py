@@ -129,7 +129,7 @@ def string_hash32(c) -> Column:
     def step(h, ch):
         cp = F.ascii(ch).cast("long")
         hi = F.lit(0xD800) + F.shiftright(cp - F.lit(65536), 10)
-        lo = F.lit(0xDC00) + F.bitwise_and(cp - F.lit(65536), F.lit(0x3FF))
+        lo = F.lit(0xDC00) + (cp - F.lit(65536)).bitwiseAND(F.lit(0x3FF))
         one = F.pmod(h * F.lit(31) + cp, F.lit(two32))
         two = F.pmod(F.pmod(h * F.lit(31) + hi, F.lit(two32)) * F.lit(31) + lo, F.lit(two32))
         return F.when(ch == F.lit(""), h).when(cp >= 65536, two).otherwise(one)

@@ -18,19 +18,19 @@ def filter_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.filter_region(T.registry(spark, tables_dir))
 
 
-def filter_activity(spark: SparkSession, tables_dir: str, term: str = "47",
+def filter_activity(spark: SparkSession, tables_dir: str, term: str | None = None,
                     mode: str = "either") -> DataFrame:
-    """Registry rows whose activity code starts with 47 or whose description contains it."""
+    """Registry rows whose activity matches ``term`` (no term keeps every row)."""
     return S.filter_activity(T.registry(spark, tables_dir), term, mode)
 
 
-def filter_contact(spark: SparkSession, tables_dir: str, mode: str = "ambos") -> DataFrame:
-    """Registry rows reachable by both e-mail and phone."""
+def filter_contact(spark: SparkSession, tables_dir: str, mode: str = "todos") -> DataFrame:
+    """Registry rows reachable by ``mode`` (todos keeps every row)."""
     return S.filter_contact(T.registry(spark, tables_dir), mode)
 
 
-def filter_text(spark: SparkSession, tables_dir: str, q: str = "loja") -> DataFrame:
-    """Registry rows mentioning 'loja' in a name, activity, place or key."""
+def filter_text(spark: SparkSession, tables_dir: str, q: str = "") -> DataFrame:
+    """Registry rows mentioning ``q`` in a name, activity, place or key ('' keeps all)."""
     return S.filter_text(T.registry(spark, tables_dir), q)
 
 
