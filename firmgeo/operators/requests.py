@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 from ..functions.text import digits, json_string, nonempty, norm, strip
 
-_NULL = F.lit(None).cast("string")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _structured(step: int, street: Column, city: Column, state: Column, postalcode: Column) -> Column:
     return F.struct(F.lit(step).alias("step"), street.alias("street"), city.alias("city"),
                     state.alias("state"), F.lit("Brasil").alias("country"),
-                    postalcode.alias("postalcode"), _NULL.alias("q"))
+                    postalcode.alias("postalcode"), _null().alias("q"))
 
 
 def _free_text(step: int, q: Column) -> Column:
-    return F.struct(F.lit(step).alias("step"), _NULL.alias("street"), _NULL.alias("city"),
-                    _NULL.alias("state"), _NULL.alias("country"), _NULL.alias("postalcode"),
+    return F.struct(F.lit(step).alias("step"), _null().alias("street"), _null().alias("city"),
+                    _null().alias("state"), _null().alias("country"), _null().alias("postalcode"),
                     q.alias("q"))
 
 
@@ -63,7 +66,7 @@ def address_requests(rows: DataFrame, provider: str = "nominatim") -> DataFrame:
     """
     L, N, B = norm("logradouro"), norm("numero"), norm("bairro")
     C, U, P = norm("cidade"), norm("uf"), digits("cep")
-    pc = F.when(P != "", P).otherwise(_NULL)
+    pc = F.when(P != "", P).otherwise(_null())
     q3 = F.concat_ws(", ", *[F.when(x != "", x) for x in (L, N, B, C, U, P)], F.lit("Brasil"))
     q4 = F.concat(P, F.lit(", "), C, F.lit(", "), U, F.lit(", Brasil"))
     ladder = F.array(
