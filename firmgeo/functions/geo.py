@@ -52,6 +52,25 @@ def distance_km(lat1, lon1, lat2, lon2) -> Column:
     return distance_m(lat1, lon1, lat2, lon2) / F.lit(1000.0)
 
 
+def with_ecef(df, lat: str, lon: str, prefix: str):
+    """Add the Earth-centred coordinates of (lat, lon) as prefix_x/_y/_z.
+
+    Computing them once per row before a join leaves only a square root and
+    an arc sine per candidate pair.
+    """
+    x, y, z = ecef(lat, lon)
+    return df.withColumns({f"{prefix}_x": x, f"{prefix}_y": y, f"{prefix}_z": z})
+
+
+def chord_km(a: str, b: str) -> Column:
+    """Spheroid distance in km between two points given by ECEF column prefixes."""
+    chord = F.sqrt((F.col(f"{a}_x") - F.col(f"{b}_x")) ** 2 + (F.col(f"{a}_y") - F.col(f"{b}_y")) ** 2
+                   + (F.col(f"{a}_z") - F.col(f"{b}_z")) ** 2)
+    ratio = chord / F.lit(2 * MEAN_RADIUS)
+    clamped = F.when(ratio > 1.0, F.lit(1.0)).otherwise(ratio)
+    return F.lit(2 * MEAN_RADIUS) * F.asin(clamped) / F.lit(1000.0)
+
+
 def box_around(lat: float, lon: float, km: float):
     """A box that holds every point within ``km`` of (lat, lon).
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_BOX, DEFAULT_KM, DEFAULT_RADIUS_LIMIT, DEFAULT_SEARCH_LIMIT, small_side
-from ..functions.geo import (box_predicate, distance_km, in_box, located, round_half_up)
+from ..functions.geo import (box_predicate, chord_km, distance_km, in_box, located, round_half_up,
+                             with_ecef)
 from ..functions.text import col_, cut_term, drop_accents, fold, nonempty, strip
 from ..schemas import EXTRACT_COLUMNS
 
@@ -22,36 +23,55 @@ RESULT_COLUMNS = ["id", *EXTRACT_COLUMNS]
 CELL_DEG = 0.05
 
 
-def _ilike(c: Column, pattern: Column) -> Column:
-    return F.coalesce(F.ilike(c, pattern), F.lit(False))
+def prepare_term(term: Column) -> Column:
+    """A typed term cut at ' - ' and stripped; NULL stays NULL.
+
+    Computing this once per request keeps the regular expressions of the
+    cleaning rules off the per-row path of a search.
+    """
+    return F.when(term.isNotNull(), cut_term(term))
+
+
+def _like(c: Column, t: Column, prefix: bool) -> Column:
+    """Case-insensitive ``c LIKE t%`` (prefix) or ``c LIKE %t%``; % and _ stay wildcards.
+
+    A term without wildcards is matched with ``startswith``/``contains`` on
+    lower-cased text, so no pattern is compiled per row; only a term that
+    holds % or _ goes through LIKE.
+    """
+    lc, lt = F.lower(c), F.lower(t)
+    plain = lc.startswith(lt) if prefix else lc.contains(lt)
+    pattern = F.concat(lt, F.lit("%")) if prefix else F.concat(F.lit("%"), lt, F.lit("%"))
+    wild = F.like(lc, pattern)
+    return F.coalesce(F.when(t.rlike("[%_]"), wild).otherwise(plain), F.lit(False))
 
 
-def activity_predicate(term, mode: str = "either",
-                       code="cnae_principal", desc="descricao_cnae") -> Column:
+def activity_predicate(term, mode: str = "either", code="cnae_principal", desc="descricao_cnae",
+                       prepared: bool = False) -> Column:
     """Row predicate for an activity term, typed as in the search form.
 
-    ``term`` is a Python string, None, or a column (one term per row).
-    Modes: ``prefix`` (code like t%), ``either`` (code like t% or description
-    like %t%), ``auto`` (prefix for an all-digit term, otherwise the folded
-    term inside the unfolded description) and ``folded`` (either, accents
-    dropped on both sides).  % and _ stay wildcards; matching ignores case.
+    ``term`` is a Python string, None, or a column (one term per row; with
+    ``prepared`` it already went through ``prepare_term``).  Modes:
+    ``prefix`` (code like t%), ``either`` (code like t% or description like
+    %t%), ``auto`` (prefix for an all-digit term, otherwise the folded term
+    inside the unfolded description) and ``folded`` (either, accents dropped
+    on both sides).  % and _ stay wildcards; matching ignores case.
     """
     raw = term if isinstance(term, Column) else F.lit(term).cast("string")
-    t = cut_term(raw)
+    t = raw if prepared else prepare_term(raw)
     code_c, desc_c = col_(code), col_(desc)
-    prefix = _ilike(code_c, F.concat(t, F.lit("%")))
+    prefix = _like(code_c, t, True)
     if mode == "prefix":
         pred = prefix
     elif mode == "either":
-        pred = (t == F.lit("")) | prefix | _ilike(desc_c, F.concat(F.lit("%"), t, F.lit("%")))
+        pred = (t == F.lit("")) | prefix | _like(desc_c, t, False)
     elif mode == "auto":
-        pred = (t == F.lit("")) | F.when(
-            t.rlike(r"^[0-9]+$"), prefix
-        ).otherwise(_ilike(desc_c, F.concat(F.lit("%"), fold(t), F.lit("%"))))
+        pred = (t == F.lit("")) | F.when(t.rlike(r"^[0-9]+$"), prefix).otherwise(
+            _like(desc_c, fold(t), False))
     elif mode == "folded":
         ft = drop_accents(t)
-        pred = ((t == F.lit("")) | _ilike(drop_accents(code_c), F.concat(ft, F.lit("%")))
-                | _ilike(drop_accents(desc_c), F.concat(F.lit("%"), ft, F.lit("%"))))
+        pred = ((t == F.lit("")) | _like(drop_accents(code_c), ft, True)
+                | _like(drop_accents(desc_c), ft, False))
     else:
         raise ValueError(f"unknown activity mode {mode!r}")
     return raw.isNull() | pred
@@ -180,17 +200,16 @@ def radius_candidates(reg: DataFrame, centres: DataFrame, term_mode: str = "eith
     and rounded ``distancia_km``.  Requests are keyed to grid cells, the
     registry is keyed by its own cell, and the two meet on an equi-join.
     """
-    cells = _request_cells(centres)
-    cells = small_side(cells)
-    pts = (reg.filter(located())
+    cells = small_side(with_ecef(_request_cells(centres), "_clat", "_clon", "_c"))
+    pts = (with_ecef(reg.filter(located()), "latitude", "longitude", "_p")
            .withColumn("cy", F.floor(F.col("latitude") / CELL_DEG))
            .withColumn("cx", F.floor(F.col("longitude") / CELL_DEG)))
     j = pts.join(cells, on=["cy", "cx"], how="inner")
-    d = distance_km(F.col("_clat"), F.col("_clon"), F.col("latitude"), F.col("longitude"))
-    j = j.withColumn("_d", d).filter(F.col("_d") <= F.col("_km"))
+    j = j.withColumn("_d", chord_km("_c", "_p")).filter(F.col("_d") <= F.col("_km"))
     if "_term" in centres.columns:
-        j = j.filter(activity_predicate(F.col("_term"), term_mode))
-    return j.withColumn("distancia_km", round_half_up("_d", 2)).drop("cy", "cx")
+        j = j.filter(activity_predicate(F.col("_term"), term_mode, prepared=True))
+    return (j.withColumn("distancia_km", round_half_up("_d", 2))
+            .drop("cy", "cx", "_c_x", "_c_y", "_c_z", "_p_x", "_p_y", "_p_z"))
 
 
 def top_per_request(df: DataFrame, limit_col: str, max_limit: int, order: list[Column],
@@ -240,7 +259,7 @@ def normalize_requests(requests: DataFrame, centres: DataFrame, default_km: floa
         "request_id", "contact", "q",
         fold("cidade").alias("_city"),
         F.upper(strip(F.coalesce(F.col("uf"), F.lit("")))).alias("_state"),
-        F.col("term").alias("_term"),
+        prepare_term(F.col("term")).alias("_term"),
         F.coalesce(F.col("km"), F.lit(float(default_km))).alias("_km"),
         F.coalesce(F.col("limit_rows"), F.lit(int(default_limit))).alias("_limit"),
         F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"))
@@ -271,7 +290,7 @@ def search_companies(reg: DataFrame, requests: DataFrame, centres: DataFrame,
     reqs_small = small_side(req)
 
     city_rows = (reg.join(reqs_small, (F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))
-                 .filter(activity_predicate(F.col("_term"), "auto")))
+                 .filter(activity_predicate(F.col("_term"), "auto", prepared=True)))
     city_top = top_per_request(city_rows, "_limit", cap,
                                [F.col("cnpj").asc_nulls_last(), F.col("id").asc()], "_rk")
     city_top = city_top.select(*SEARCH_COLUMNS[:-1], F.lit(None).cast("double").alias("distancia_km"))

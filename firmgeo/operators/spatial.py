@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import approximate, distance_km, located, pos5, round_half_up, spread_offset
+from ..functions.geo import approximate, chord_km, located, pos5, round_half_up, spread_offset, with_ecef
 from .views import spread_key
 
 
@@ -53,8 +53,8 @@ def activity_density(reg: DataFrame, cities, km: float = 1.0) -> DataFrame:
     cell_lat = km / 110.5
     edge = min(89.0, max_abs + cell_lat)
     cell_lon = km / (111.3 * math.cos(math.radians(edge)))
-    keyed = pos.withColumns({"cy": F.floor(F.col("latitude") / cell_lat),
-                             "cx": F.floor(F.col("longitude") / cell_lon)})
+    keyed = with_ecef(pos, "latitude", "longitude", "_p").withColumns(
+        {"cy": F.floor(F.col("latitude") / cell_lat), "cx": F.floor(F.col("longitude") / cell_lon)})
     targets_rows = reg.filter(located() & F.col("cnae_principal").isNotNull()
                               & F.col("cidade").isin(list(cities)))
     targets = targets_rows.select("cnae_principal", "latitude", "longitude").distinct()
@@ -64,8 +64,9 @@ def activity_density(reg: DataFrame, cities, km: float = 1.0) -> DataFrame:
          .withColumn("dx", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
          .select("cnae_principal", F.col("latitude").alias("_tlat"), F.col("longitude").alias("_tlon"),
                  (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cx") + F.col("dx")).alias("cx")))
+    t = with_ecef(t, "_tlat", "_tlon", "_t")
     pairs = t.join(keyed, ["cnae_principal", "cy", "cx"])
-    d = distance_km(F.col("_tlat"), F.col("_tlon"), F.col("latitude"), F.col("longitude"))
+    d = chord_km("_t", "_p")
     same = (F.col("_tlat") == F.col("latitude")) & (F.col("_tlon") == F.col("longitude"))
     near = pairs.withColumn("_d", d).filter(F.col("_d") <= F.lit(km))
     agg = near.groupBy("cnae_principal", "_tlat", "_tlon").agg(

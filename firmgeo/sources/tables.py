@@ -6,6 +6,8 @@ missing column fails loudly instead of arriving as a surprise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,23 @@ def city_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "city_centres")
 
 
+_CENTRES: dict[tuple[str, str], list] = {}
+
+
 def centre_rows(spark: SparkSession, tables_dir: str, max_rows: int = 10_000) -> list:
     """The city-centre dimension as parameter rows, in file order.
 
     The table is a short list of target cities; it is read whole only after
-    checking that it stays under ``max_rows``.
+    checking that it stays under ``max_rows``, and once per session and folder.
     """
-    df = city_centres(spark, tables_dir).coalesce(1)
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("city_centres is too large to be a parameter list")
-    return rows
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    if key not in _CENTRES:
+        df = city_centres(spark, tables_dir).coalesce(1)
+        rows = df.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError("city_centres is too large to be a parameter list")
+        _CENTRES[key] = rows
+    return _CENTRES[key]
 
 
 def target_cities(spark: SparkSession, tables_dir: str) -> list[str]:
