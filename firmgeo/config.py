@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +82,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``limit`` rows.
 
-    The count stops after ``limit + 1`` rows, so the check is cheap.  A larger
-    side is returned unchanged and Spark plans a shuffle join for it.
+    The side is persisted before it is counted, so the check does not make
+    the join compute it a second time.  A larger side is returned unchanged
+    and Spark plans a shuffle join for it (split by adaptive execution when
+    skewed).
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(limit + 1).count()
+    return F.broadcast(kept) if n <= limit else kept
 
 
 def table_path(tables_dir: str, name: str) -> str:

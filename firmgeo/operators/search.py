@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_BOX, DEFAULT_KM, DEFAULT_RADIUS_LIMIT, DEFAULT_SEARCH_LIMIT, small_side
+from pyspark import StorageLevel
+
+from ..config import (BROADCAST_ROW_LIMIT, DEFAULT_BOX, DEFAULT_KM, DEFAULT_RADIUS_LIMIT,
+                      DEFAULT_SEARCH_LIMIT)
 from ..functions.geo import (box_predicate, chord_km, distance_km, in_box, located, round_half_up,
                              with_ecef)
 from ..functions.text import col_, cut_term, drop_accents, fold, nonempty, strip
@@ -178,29 +181,55 @@ def attach_provenance(result: DataFrame, reg: DataFrame) -> DataFrame:
     return base.join(prov, on="cnpj", how="left")
 
 
-def _request_cells(centres: DataFrame) -> DataFrame:
-    """Explode each centre's covering box into grid cells (cy, cx)."""
+def _cell_bounds(centres: DataFrame) -> DataFrame:
+    """Add the grid-cell range (cy0..cy1, cx0..cx1) covering each centre's box."""
     dlat = F.col("_km") / F.lit(110.5)
     edge = F.abs(F.col("_clat")) + dlat
     dlon = F.col("_km") / (F.lit(111.3) * F.cos(F.radians(F.least(edge, F.lit(89.0)))))
-    cy0 = F.floor((F.col("_clat") - dlat) / CELL_DEG)
-    cy1 = F.floor((F.col("_clat") + dlat) / CELL_DEG)
-    cx0 = F.floor((F.col("_clon") - dlon) / CELL_DEG)
-    cx1 = F.floor((F.col("_clon") + dlon) / CELL_DEG)
-    return (centres
-            .withColumn("cy", F.explode(F.sequence(cy0, cy1)))
-            .withColumn("cx", F.explode(F.sequence(cx0, cx1))))
+    return centres.withColumns({
+        "_cy0": F.floor((F.col("_clat") - dlat) / CELL_DEG),
+        "_cy1": F.floor((F.col("_clat") + dlat) / CELL_DEG),
+        "_cx0": F.floor((F.col("_clon") - dlon) / CELL_DEG),
+        "_cx1": F.floor((F.col("_clon") + dlon) / CELL_DEG)})
+
 
+def request_stats(centres: DataFrame, limit_col: str | None = "_limit") -> dict:
+    """One pass over the requests: row count, covering cells and largest limit.
 
-def radius_candidates(reg: DataFrame, centres: DataFrame, term_mode: str = "either") -> DataFrame:
+    These bound what the radius join broadcasts (requests and their cells)
+    and the literal cap of the per-request top-k.
+    """
+    b = _cell_bounds(centres)
+    located_c = F.col("_clat").isNotNull() & F.col("_clon").isNotNull()
+    ncells = F.when(located_c, (F.col("_cy1") - F.col("_cy0") + 1) * (F.col("_cx1") - F.col("_cx0") + 1))
+    aggs = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(ncells), F.lit(0)).alias("cells")]
+    if limit_col:
+        aggs.append(F.max(limit_col).alias("cap"))
+    r = b.agg(*aggs).first()
+    return {"rows": int(r["rows"]), "cells": int(r["cells"]),
+            "cap": int(r["cap"]) if limit_col and r["cap"] is not None else 0}
+
+
+def radius_candidates(reg: DataFrame, centres: DataFrame, term_mode: str = "either",
+                      cells_bound: int | None = None) -> DataFrame:
     """All (request, registry row) pairs within each request's radius.
 
     ``centres`` has request_id, _clat, _clon, _km and optionally _term.
     Returns the registry columns plus request_id and the unrounded ``_d``
     and rounded ``distancia_km``.  Requests are keyed to grid cells, the
     registry is keyed by its own cell, and the two meet on an equi-join.
+    The cells are broadcast when ``cells_bound`` (from ``request_stats``)
+    proves them small; otherwise both sides shuffle on the cell.
     """
-    cells = small_side(with_ecef(_request_cells(centres), "_clat", "_clon", "_c"))
+    if cells_bound is None:
+        cells_bound = request_stats(centres, None)["cells"]
+    b = _cell_bounds(centres.filter(F.col("_clat").isNotNull() & F.col("_clon").isNotNull()))
+    cells = (b.withColumn("cy", F.explode(F.sequence("_cy0", "_cy1")))
+             .withColumn("cx", F.explode(F.sequence("_cx0", "_cx1")))
+             .drop("_cy0", "_cy1", "_cx0", "_cx1"))
+    cells = with_ecef(cells, "_clat", "_clon", "_c")
+    if cells_bound <= BROADCAST_ROW_LIMIT:
+        cells = F.broadcast(cells)
     pts = (with_ecef(reg.filter(located()), "latitude", "longitude", "_p")
            .withColumn("cy", F.floor(F.col("latitude") / CELL_DEG))
            .withColumn("cx", F.floor(F.col("longitude") / CELL_DEG)))
@@ -237,8 +266,10 @@ def radius_join(reg: DataFrame, centres: DataFrame, limit_col: str = "_limit") -
     Returns request_id, id, cnpj, distancia_km and rank (1, 2, ...), ordered
     per request by rounded distance, cnpj and id.
     """
-    cand = radius_candidates(reg, centres)
-    cap = max_limit(centres, limit_col)
+    centres = centres.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = request_stats(centres, limit_col)
+    cand = radius_candidates(reg, centres, cells_bound=stats["cells"])
+    cap = stats["cap"]
     order = [F.col("distancia_km").asc(), F.col("cnpj").asc_nulls_last(), F.col("id").asc()]
     top = top_per_request(cand, limit_col, max(cap, 1), order)
     return top.select("request_id", "id", "cnpj", "distancia_km", F.col("rank").cast("int"))
@@ -263,7 +294,8 @@ def normalize_requests(requests: DataFrame, centres: DataFrame, default_km: floa
         F.coalesce(F.col("km"), F.lit(float(default_km))).alias("_km"),
         F.coalesce(F.col("limit_rows"), F.lit(int(default_limit))).alias("_limit"),
         F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"))
-    req = req.join(small_side(cc), on="_city", how="left")
+    # The centres are a short dimension; adaptive execution broadcasts it at run time.
+    req = req.join(cc, on="_city", how="left")
     own = F.col("_rlat").isNotNull() & F.col("_rlon").isNotNull()
     return (req.withColumn("_clat", F.when(own, F.col("_rlat")).otherwise(F.col("_cc_lat")))
             .withColumn("_clon", F.when(own, F.col("_rlon")).otherwise(F.col("_cc_lon")))
@@ -285,9 +317,10 @@ def search_companies(reg: DataFrame, requests: DataFrame, centres: DataFrame,
     branch wins; otherwise the city branch is returned with NULL distance.
     The registry is scanned once per branch; requests are the broadcast side.
     """
-    req = normalize_requests(requests, centres, km, limit)
-    cap = max(max_limit(req, "_limit"), 1)
-    reqs_small = small_side(req)
+    req = normalize_requests(requests, centres, km, limit).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = request_stats(req, "_limit")
+    cap = max(stats["cap"], 1)
+    reqs_small = F.broadcast(req) if stats["rows"] <= BROADCAST_ROW_LIMIT else req
 
     city_rows = (reg.join(reqs_small, (F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))
                  .filter(activity_predicate(F.col("_term"), "auto", prepared=True)))
@@ -296,7 +329,7 @@ def search_companies(reg: DataFrame, requests: DataFrame, centres: DataFrame,
     city_top = city_top.select(*SEARCH_COLUMNS[:-1], F.lit(None).cast("double").alias("distancia_km"))
 
     with_centre = req.filter(F.col("_clat").isNotNull() & F.col("_clon").isNotNull())
-    cand = radius_candidates(reg, with_centre)
+    cand = radius_candidates(reg, with_centre, cells_bound=stats["cells"])
     order = [F.col("distancia_km").asc(), F.col("cnpj").asc_nulls_last(), F.col("id").asc()]
     radius_top = top_per_request(cand, "_limit", cap, order, "_rk")
     radius_top = (radius_top.filter((F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))
@@ -313,5 +346,5 @@ def search_companies(reg: DataFrame, requests: DataFrame, centres: DataFrame,
 def search_view(search_rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Search rows kept by each request's contact mode and free-text query."""
     rq = requests.select("request_id", F.col("contact").alias("_contact"), F.col("q").alias("_q"))
-    j = search_rows.join(small_side(rq), "request_id", "inner")
+    j = search_rows.join(rq, "request_id", "inner")
     return j.filter(contact_predicate(F.col("_contact")) & text_predicate(F.col("_q"))).drop("_contact", "_q")
