@@ -69,17 +69,19 @@ def answer_value(lat: Column, lon: Column, display_name: Column) -> Column:
 class CacheTable:
     """A cache table stored as a folder of append-only answer batches.
 
-    Each append writes one new batch folder and is read back from storage,
-    so what later steps see is exactly what was written.  A key answered in a
-    later batch overrides an earlier answer when the table is compacted.
+    ``base`` is an existing cache read as is (it is never rewritten); answers
+    of this and later runs go to ``path``.  Each append writes one new batch
+    folder and is read back from storage, so what later steps see is exactly
+    what was written.  Only unknown keys are ever answered, so a key has at
+    most one readable answer across base and batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = base
 
-    def read(self) -> DataFrame:
-        """All entries; a missing or unreadable table is an empty cache."""
+    def _batches(self) -> DataFrame:
         try:
             df = (self.spark.read.schema(GEOCODE_CACHE).option("recursiveFileLookup", "true")
                   .parquet(self.path))
@@ -88,6 +90,13 @@ class CacheTable:
         except Exception:
             return self.spark.createDataFrame([], GEOCODE_CACHE)
 
+    def read(self) -> DataFrame:
+        """All entries; a missing or unreadable table is an empty cache."""
+        batches = self._batches()
+        if self.base is None:
+            return batches
+        return self.base.select("cache_key", "value_json").unionByName(batches)
+
     def append(self, answers: DataFrame) -> DataFrame:
         """Write (cache_key, value_json) answers as a new batch and return them as stored."""
         batch = f"{self.path}/batch-{uuid.uuid4().hex[:12]}"
@@ -96,7 +105,5 @@ class CacheTable:
 
 
 def start_cache(spark: SparkSession, raw: DataFrame, path: str) -> CacheTable:
-    """Create a cache table at ``path`` holding the entries of ``raw``."""
-    table = CacheTable(spark, path)
-    table.append(raw)
-    return table
+    """A cache table over the entries of ``raw`` whose new answers go to ``path``."""
+    return CacheTable(spark, path, base=raw)
