@@ -79,6 +79,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checked_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+    """``small_side`` that also returns the row count it checked (capped at limit + 1)."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(limit + 1).count()
+    return (F.broadcast(kept) if n <= limit else kept), n
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``limit`` rows.
 

@@ -124,7 +124,7 @@ def single_line_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_geocode_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the saved cache and keep it as a keyed Parquet table."""
-    raw = T.read_table(spark, tables_dir, "geocode_cache")
+    raw = T.read_table_or_empty(spark, tables_dir, "geocode_cache")
     path = new_folder(spark, "geocode-cache-parsed")
     parse_cache(raw).write.mode("errorifexists").parquet(path)
     return spark.read.schema(parse_cache(raw).schema).parquet(path)

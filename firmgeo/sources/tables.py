@@ -21,6 +21,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def read_table_or_empty(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name``; a missing or unreadable table reads as empty."""
+    try:
+        df = read_table(spark, tables_dir, name)
+        df.limit(1).collect()
+        return df
+    except Exception:
+        return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+
 def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "registry")
 
