@@ -132,3 +132,134 @@ def test_map_layer_and_colour_slots_match_python(spark, sf001):
             s = slots[(rid, r["id"])]
             assert (s["key"], s["slot"], s["legend"]) == (key, slot, key in ranking and slot < 5)
     assert set(layer) == expected_keys == set(slots)
+
+
+BOX = (-24.40, -23.90, -50.95, -50.35)
+
+
+def in_box(lat, lon):
+    return BOX[0] <= lat <= BOX[1] and BOX[2] <= lon <= BOX[3]
+
+
+def parse_hit(value):
+    """(lat, lon) of a cached value with numeric coordinates, 'miss' for NULL, else None."""
+    if value is None:
+        return "miss"
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    lat, lon = obj.get("latitude"), obj.get("longitude")
+    ok = all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in (lat, lon))
+    return (float(lat), float(lon)) if ok else None
+
+
+def single_line(r):
+    parts = [str(r[c]).strip() for c in ("logradouro", "numero", "bairro", "cidade", "uf", "cep") if r[c]]
+    return ", ".join(parts + ["Brasil"])
+
+
+def test_refine_locations_match_python(spark, sf001):
+    cities = T.target_cities(spark, sf001)
+    rows = T.registry(spark, sf001).filter(F.col("cidade").isin(cities)).collect()
+    cache = {r["cache_key"]: r["value_json"] for r in T.read_table(spark, sf001, "geocode_cache").collect()}
+    gaz = {}
+    for g in sorted(T.read_table(spark, sf001, "gazetteer").filter("kind = 'cep'").collect(),
+                    key=lambda g: g["place_id"]):
+        gaz.setdefault((g["cep"], norm(g["cidade"])), (g["latitude"], g["longitude"]))
+    located = [r for r in rows if r["latitude"] is not None and r["longitude"] is not None]
+    counts = {}
+    for r in located:
+        k = (pos5(r["latitude"]), pos5(r["longitude"]))
+        counts[k] = counts.get(k, 0) + 1
+    cands = [r for r in rows if r["latitude"] is None or r["longitude"] is None
+             or counts[(pos5(r["latitude"]), pos5(r["longitude"]))] > 1]
+    got = {r["id"]: r for r in locate_jobs.refine_locations(spark, sf001).collect()}
+    assert set(got) == {r["id"] for r in cands}
+    for r in cands:
+        q = single_line(r)
+        key = q.strip().upper()
+        point = None
+        if key in cache:
+            hit = parse_hit(cache[key])
+            if hit == "miss":
+                point = None
+            elif hit is not None:
+                point = hit
+            else:
+                key = None
+        if key is None or key not in cache:
+            parts = q.split(",")
+            first = re.sub(r"[^0-9]", "", parts[0])
+            second = norm(parts[1]) if len(parts) > 1 else ""
+            p = gaz.get((first, second)) if len(first) == 8 else None
+            point = p if p and in_box(*p) else None
+        g = got[r["id"]]
+        if point:
+            assert (g["latitude"], g["longitude"], g["geocoding_nivel"], g["refined"]) == (
+                point[0], point[1], "temporario", True)
+        else:
+            assert (g["latitude"], g["longitude"], g["refined"]) == (r["latitude"], r["longitude"], False)
+
+
+def classify(resp):
+    """(status, lat, lon) of one recorded answer, by the provider's rules."""
+    if resp["http_status"] != 200:
+        return ("error", None, None)
+    try:
+        body = json.loads(resp["body"])
+    except ValueError:
+        return ("error", None, None)
+    if resp["provider"] == "google":
+        if not isinstance(body, dict):
+            return ("error", None, None)
+        st = body.get("status")
+        if st == "ZERO_RESULTS":
+            return ("miss", None, None)
+        if st != "OK":
+            return ("error", None, None)
+        for item in body.get("results") or []:
+            loc = ((item or {}).get("geometry") or {}).get("location") or {}
+            if loc.get("lat") is None or loc.get("lng") is None:
+                continue
+            if in_box(float(loc["lat"]), float(loc["lng"])):
+                return ("hit", float(loc["lat"]), float(loc["lng"]))
+        return ("miss", None, None)
+    if not isinstance(body, list):
+        return ("error", None, None)
+    for item in body:
+        try:
+            lat, lon = float(item["lat"]), float(item["lon"])
+        except (TypeError, ValueError, KeyError):
+            continue
+        if in_box(lat, lon):
+            return ("hit", lat, lon)
+    return ("miss", None, None)
+
+
+def test_locate_from_responses_matches_python(spark, sf001):
+    reqs = locate_jobs.address_requests(spark, sf001).collect()
+    latest = {}
+    for r in T.read_table(spark, sf001, "provider_responses").filter("provider = 'nominatim'").collect():
+        k = r["request_key"]
+        if k not in latest or (r["received_at"], r["response_id"]) > (latest[k]["received_at"], latest[k]["response_id"]):
+            latest[k] = r
+    best = {}
+    for q in sorted(reqs, key=lambda q: q["step"]):
+        if q["id"] in best or q["cache_key"] not in latest:
+            continue
+        st, lat, lon = classify(latest[q["cache_key"]])
+        if st == "hit":
+            best[q["id"]] = (lat, lon)
+    before = {r["id"]: r for r in T.registry(spark, sf001).collect()}
+    out = {r["id"]: r for r in locate_jobs.locate_from_responses(spark, sf001).collect()}
+    assert set(out) == set(before)
+    for i, r in out.items():
+        if i in best:
+            assert (r["latitude"], r["longitude"], r["geocoding_nivel"], r["geocoding_origem"]) == (
+                *best[i], "exato", "nominatim")
+        else:
+            assert (r["latitude"], r["longitude"], r["geocoding_nivel"]) == (
+                before[i]["latitude"], before[i]["longitude"], before[i]["geocoding_nivel"])
