@@ -335,6 +335,10 @@ def search_companies(reg: DataFrame, requests: DataFrame, centres: DataFrame,
     radius_top = (radius_top.filter((F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))
                   .select(*SEARCH_COLUMNS))
 
+    # Both branches hold at most the requests' limits of rows; keeping them
+    # avoids computing each branch twice (for its rows and for its id set).
+    city_top = city_top.persist(StorageLevel.MEMORY_AND_DISK)
+    radius_top = radius_top.persist(StorageLevel.MEMORY_AND_DISK)
     # Both id sets are at most one row per request; AQE broadcasts them at run time.
     has_city = city_top.select("request_id").distinct()
     has_radius = radius_top.select("request_id").distinct()

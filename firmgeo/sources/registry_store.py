@@ -2,10 +2,11 @@
 
 Each load or locate run writes a new snapshot folder and only then switches
 readers to it, so the previous snapshot stays readable until the write has
-succeeded.  Rows are range-partitioned on (uf, cidade, latitude) before the
-write: every task writes a contiguous slice, so files per state stay few even
-when one state holds a third of the rows, and min/max statistics on city and
-latitude let radius and city searches skip whole row groups.
+succeeded.  Rows are range-partitioned on (uf, cidade, latitude, id) before
+the write: every task writes a contiguous slice, so files per state stay few
+even when one state holds a third of the rows, the id splits the long run of
+unlocated rows of a big city, and min/max statistics on city and latitude let
+radius and city searches skip whole row groups.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ def write_registry(df: DataFrame, path: str, partitions: int | None = None) -> s
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (df.select(*REGISTRY_COLUMNS)
      .repartitionByRange(n, F.col("uf").asc_nulls_last(), F.col("cidade").asc_nulls_last(),
-                         F.col("latitude").asc_nulls_last())
-     .sortWithinPartitions("uf", "cidade", "latitude")
+                         F.col("latitude").asc_nulls_last(), F.col("id").asc_nulls_last())
+     .sortWithinPartitions("uf", "cidade", "latitude", "id")
      .write.mode("errorifexists").partitionBy("uf").parquet(path))
     return path
 
