@@ -84,3 +84,29 @@ def check_archive(path: str) -> str:
     if os.path.getsize(path) == 0:
         return "empty"
     return "valid" if zipfile.is_zipfile(path) else "not_zip"
+
+
+def audit_archive_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, length, status) for archives on disk, checked on the executors.
+
+    Only the first bytes and the central directory of each archive are read;
+    paths are spread over tasks, one archive at a time.
+    """
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    listing = listing.repartition(max(1, min(len(paths), 64)), "path")
+    out = T.StructType([T.StructField("path", T.StringType()), T.StructField("length", T.LongType()),
+                        T.StructField("status", T.StringType())])
+
+    def run(batches):
+        for batch in batches:
+            ps = batch.column("path").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ps), pa.array([os.path.getsize(p) for p in ps], pa.int64()),
+                 pa.array([check_archive(p) for p in ps])], schema=_arrow_out())
+
+    return listing.mapInArrow(run, out)
+
+
+def _arrow_out() -> pa.Schema:
+    return pa.schema([pa.field("path", pa.string()), pa.field("length", pa.int64()),
+                      pa.field("status", pa.string())])

@@ -66,6 +66,41 @@ def answer_value(lat: Column, lon: Column, display_name: Column) -> Column:
     return F.when(lat.isNotNull() & lon.isNotNull(), obj).otherwise(F.lit(None).cast("string"))
 
 
+def read_cache_json(spark: SparkSession, path: str) -> DataFrame:
+    """(cache_key, value_json) from a cache saved as one JSON object {key: value}.
+
+    A missing, empty or corrupt file is an empty cache.  Values stay JSON
+    text (NULL for a remembered miss), as the cache table stores them.
+    """
+    empty = spark.createDataFrame([], GEOCODE_CACHE)
+    try:
+        raw = spark.read.text(path, wholetext=True)
+        raw.limit(1).collect()
+    except Exception:
+        return empty
+    parsed = raw.select(F.from_json("value", "map<string,string>").alias("m"))
+    return parsed.select(F.explode("m").alias("cache_key", "value_json")).select(
+        "cache_key", F.when(F.col("value_json") != "null", F.col("value_json")).alias("value_json"))
+
+
+def write_cache_json(df: DataFrame, path: str) -> None:
+    """Save (cache_key, value_json) entries as one JSON object text file.
+
+    Meant for handing a cache to a single-machine tool; the cache table is
+    the form that scales.  The entries are gathered into one map, so this
+    suits caches that fit in one task's memory.
+    """
+    from ..functions.text import json_string
+
+    v = F.col("value_json")
+    value = (F.when(v.isNull(), F.lit("null"))
+             .when(F.try_parse_json(v).isNotNull(), v)
+             .otherwise(json_string(v)))
+    entry = F.concat(json_string("cache_key"), F.lit(": "), value)
+    text = df.select(F.concat(F.lit("{"), F.concat_ws(", ", F.collect_list(entry)), F.lit("}")).alias("value"))
+    text.coalesce(1).write.mode("errorifexists").text(path)
+
+
 class CacheTable:
     """A cache table stored as a folder of append-only answer batches.
 

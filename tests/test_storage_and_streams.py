@@ -128,3 +128,37 @@ def test_answer_stream_keeps_latest_and_drops_errors(spark, sf001):
     assert set(r[0] for r in cache.select("cache_key").collect()) == set(
         r[0] for r in expect.select("request_key").collect())
     assert cache.filter((F.col("status") == "miss") & F.col("value_json").isNotNull()).count() == 0
+
+
+def test_archive_files_are_checked_on_executors(spark):
+    d = tempfile.mkdtemp(prefix="audit-")
+    good = os.path.join(d, "Empresas0.zip")
+    with zipfile.ZipFile(good, "w") as zf:
+        zf.writestr("a.csv", "x")
+    empty = os.path.join(d, "Cnaes.zip")
+    open(empty, "wb").close()
+    page = os.path.join(d, "Municipios.zip")
+    with open(page, "w") as fh:
+        fh.write("<!DOCTYPE html><html>made-up error page</html>")
+    got = {os.path.basename(r["path"]): r["status"] for r in archives.audit_archive_files(spark, [good, empty, page]).collect()}
+    assert got == {"Empresas0.zip": "valid", "Cnaes.zip": "empty", "Municipios.zip": "not_zip"}
+
+
+def test_cache_json_file_round_trip(spark, sf001):
+    from firmgeo.sources.cache import read_cache_json, write_cache_json
+    raw = T.read_table(spark, sf001, "geocode_cache")
+    path = os.path.join(tempfile.mkdtemp(prefix="cache-json-"), "cache")
+    write_cache_json(raw, path)
+    back = read_cache_json(spark, path)
+    import json
+
+    def parsed(v):
+        try:
+            return json.loads(v) if v is not None else None
+        except ValueError:
+            return ("text", v)
+
+    got = {r["cache_key"]: parsed(r["value_json"]) for r in back.collect()}
+    want = {r["cache_key"]: parsed(r["value_json"]) for r in raw.collect()}
+    assert got == want
+    assert read_cache_json(spark, os.path.join(path, "missing")).count() == 0
