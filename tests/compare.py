@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item"):
@@ -32,9 +32,19 @@ def _norm(v):
     return v
 
 
+def _sort_key(t):
+    return tuple((x is None, f"{x:.6f}" if isinstance(x, float) else str(x)) for x in t)
+
+
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in df[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=_sort_key)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same(spark_df, expected: pd.DataFrame) -> None:
@@ -44,4 +54,5 @@ def assert_same(spark_df, expected: pd.DataFrame) -> None:
     a, b = rows(got, cols), rows(expected, cols)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference:\n spark {x}\n sql   {y}"
+        assert len(x) == len(y) and all(_same(u, v) for u, v in zip(x, y)), (
+            f"first difference:\n spark {x}\n sql   {y}")
