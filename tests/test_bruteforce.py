@@ -263,3 +263,75 @@ def test_locate_from_responses_matches_python(spark, sf001):
         else:
             assert (r["latitude"], r["longitude"], r["geocoding_nivel"]) == (
                 before[i]["latitude"], before[i]["longitude"], before[i]["geocoding_nivel"])
+
+
+def gazetteer_maps(spark, tables_dir):
+    streets, ceps = {}, {}
+    for g in sorted(T.read_table(spark, tables_dir, "gazetteer").collect(), key=lambda g: g["place_id"]):
+        if g["kind"] == "logradouro":
+            streets.setdefault((norm(g["cidade"]), norm(g["nome"])), (g["latitude"], g["longitude"]))
+        elif g["kind"] == "cep":
+            ceps.setdefault((g["cep"], norm(g["cidade"])), (g["latitude"], g["longitude"]))
+    return streets, ceps
+
+
+def gazetteer_answer(req, streets, ceps, region=True):
+    if req.get("q") is None:
+        p = streets.get((norm(req["city"]), norm(req["street"])))
+    else:
+        parts = req["q"].split(",")
+        first = re.sub(r"[^0-9]", "", parts[0])
+        p = ceps.get((first, norm(parts[1]) if len(parts) > 1 else "")) if len(first) == 8 else None
+    if p is None or (region and not in_box(*p)):
+        return None
+    return p
+
+
+def test_resolve_requests_match_python(spark, sf001):
+    streets, ceps = gazetteer_maps(spark, sf001)
+    cache = {r["cache_key"]: r["value_json"] for r in T.read_table(spark, sf001, "geocode_cache").collect()}
+    reg = T.registry(spark, sf001)
+    from firmgeo.functions.geo import pending
+    from firmgeo.operators import requests as R
+    reqs = R.address_requests(reg.filter(pending() & F.col("cidade").isin(T.target_cities(spark, sf001))),
+                              "gazetteer").collect()
+    expected = {}
+    for q in reqs:
+        k = q["cache_key"]
+        if k in cache and parse_hit(cache[k]) is not None:
+            continue
+        expected[k] = gazetteer_answer(q.asDict(), streets, ceps)
+    got = {r["cache_key"]: r for r in locate_jobs.resolve_requests(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for k, p in expected.items():
+        g = got[k]
+        if p is None:
+            assert g["status"] == "miss" and g["latitude"] is None
+        else:
+            assert g["status"] == "hit" and (g["latitude"], g["longitude"]) == p
+
+
+def test_single_line_run_matches_python(spark, sf001):
+    streets, ceps = gazetteer_maps(spark, sf001)
+    cache = {r["cache_key"]: r["value_json"] for r in T.read_table(spark, sf001, "geocode_cache").collect()}
+    cities = T.target_cities(spark, sf001)
+    before = {r["id"]: r for r in T.registry(spark, sf001).collect()}
+    todo = sorted((r for r in before.values() if r["cidade"] in cities
+                   and (r["latitude"] is None or r["longitude"] is None)),
+                  key=lambda r: (r["cidade"], r["id"]))[:1000]
+    expected = {}
+    for r in todo:
+        q = single_line(r)
+        key = q.strip().upper()
+        hit = parse_hit(cache[key]) if key in cache else None
+        if hit == "miss":
+            continue
+        p = hit if hit is not None else gazetteer_answer({"q": q}, streets, ceps, region=False)
+        if p is not None:
+            expected[r["id"]] = p
+    out = {r["id"]: r for r in locate_jobs.geocode_single_line(spark, sf001).collect()}
+    for i, r in out.items():
+        b = before[i]
+        want = expected.get(i, (b["latitude"], b["longitude"]))
+        assert (r["latitude"], r["longitude"]) == want
+        assert (r["geocoding_nivel"], r["geocoding_origem"]) == (b["geocoding_nivel"], b["geocoding_origem"])
