@@ -3,12 +3,13 @@ recorded provider answers and the offline gazetteer."""
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_AS_OF, DEFAULT_BOX, cut_lineage, new_folder
+from ..config import DEFAULT_AS_OF, DEFAULT_BOX, cut_lineage, new_folder, work_root
 from ..functions.geo import located, pending, pos5
 from ..operators import geocode as G
 from ..operators import impute as I
@@ -167,8 +168,16 @@ def _answer_and_lookup(reqs: DataFrame, cache: CacheTable, gazetteer: DataFrame,
     return G.cache_lookup(reqs, cache.read())
 
 
-def _report(name: str, **counts) -> None:
-    log.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in counts.items()))
+RUN_REPORT = "run string, at timestamp, rows_processed long, requests_tried long, rows_resolved long"
+
+
+def _report(spark: SparkSession, name: str, processed: int, requests: int, resolved: int) -> None:
+    """Log a geocoding run's counts and append them to the run-report table."""
+    log.info("%s: rows processed=%s, requests tried=%s, rows resolved=%s", name, processed, requests,
+             resolved)
+    row = spark.createDataFrame([(name, _dt.datetime.now(), int(processed), int(requests), int(resolved))],
+                                RUN_REPORT)
+    row.write.mode("append").parquet(f"{work_root(spark)}/geocode-runs")
 
 
 def geocode_by_postcode(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -191,7 +200,9 @@ def geocode_by_postcode(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     obs = Observation("geocode_by_postcode")
     out = out.observe(obs, F.count_if(F.col("geocoding_origem") == "gazetteer_cep").alias("resolved"))
     snap = new_snapshot(out, "registry-located")
-    _report("geocode_by_postcode", postcodes=items.count(), **obs.get)
+    tried = reqs.join(hits.select("id", "hit_step"), "id", "left").filter(
+        F.col("hit_step").isNull() | (F.col("step") <= F.col("hit_step"))).count()
+    _report(spark, "geocode_by_postcode", items.count(), tried, obs.get["resolved"])
     return snap
 
 
@@ -231,8 +242,7 @@ def geocode_by_address(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
         resolved += int(stats["h"] or 0)
         processed += n
         batches += 1
-    _report("geocode_by_address", rows=processed, batches=batches, requests=requests_tried,
-            resolved=resolved)
+    _report(spark, "geocode_by_address", processed, requests_tried, resolved)
     return new_snapshot(reg, "registry-located")
 
 
