@@ -24,6 +24,9 @@ from ..schemas import EXTRACT_COLUMNS
 RESULT_COLUMNS = ["id", *EXTRACT_COLUMNS]
 # Grid cell edge in degrees for the radius join (about 5.5 km of latitude).
 CELL_DEG = 0.05
+# Requests whose box spans more cells than this (radius beyond ~500 km) are
+# matched on their box instead of the grid.
+MAX_CELLS_PER_REQUEST = 40_000
 
 
 def prepare_term(term: Column) -> Column:
@@ -194,24 +197,27 @@ def _cell_bounds(centres: DataFrame) -> DataFrame:
 
 
 def request_stats(centres: DataFrame, limit_col: str | None = "_limit") -> dict:
-    """One pass over the requests: row count, covering cells and largest limit.
+    """One pass over the requests: row count, grid cells, wide requests and largest limit.
 
     These bound what the radius join broadcasts (requests and their cells)
     and the literal cap of the per-request top-k.
     """
     b = _cell_bounds(centres)
     located_c = F.col("_clat").isNotNull() & F.col("_clon").isNotNull()
-    ncells = F.when(located_c, (F.col("_cy1") - F.col("_cy0") + 1) * (F.col("_cx1") - F.col("_cx0") + 1))
-    aggs = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(ncells), F.lit(0)).alias("cells")]
+    ncells = (F.col("_cy1") - F.col("_cy0") + 1) * (F.col("_cx1") - F.col("_cx0") + 1)
+    gridded = located_c & (ncells <= MAX_CELLS_PER_REQUEST)
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.when(gridded, ncells)), F.lit(0)).alias("cells"),
+            F.count_if(located_c & ~gridded).alias("wide")]
     if limit_col:
         aggs.append(F.max(limit_col).alias("cap"))
     r = b.agg(*aggs).first()
-    return {"rows": int(r["rows"]), "cells": int(r["cells"]),
+    return {"rows": int(r["rows"]), "cells": int(r["cells"]), "wide": int(r["wide"]),
             "cap": int(r["cap"]) if limit_col and r["cap"] is not None else 0}
 
 
 def radius_candidates(reg: DataFrame, centres: DataFrame, term_mode: str = "either",
-                      cells_bound: int | None = None) -> DataFrame:
+                      cells_bound: int | None = None, wide_bound: int | None = None) -> DataFrame:
     """All (request, registry row) pairs within each request's radius.
 
     ``centres`` has request_id, _clat, _clon, _km and optionally _term.
@@ -219,26 +225,48 @@ def radius_candidates(reg: DataFrame, centres: DataFrame, term_mode: str = "eith
     and rounded ``distancia_km``.  Requests are keyed to grid cells, the
     registry is keyed by its own cell, and the two meet on an equi-join.
     The cells are broadcast when ``cells_bound`` (from ``request_stats``)
-    proves them small; otherwise both sides shuffle on the cell.
+    proves them small; otherwise both sides shuffle on the cell.  A request
+    whose box would need more than ``MAX_CELLS_PER_REQUEST`` cells is instead
+    matched on its box directly (a broadcast range join), so no radius makes
+    the cell table explode.
     """
-    if cells_bound is None:
-        cells_bound = request_stats(centres, None)["cells"]
+    if cells_bound is None or wide_bound is None:
+        st = request_stats(centres, None)
+        cells_bound, wide_bound = st["cells"], st["wide"]
     b = _cell_bounds(centres.filter(F.col("_clat").isNotNull() & F.col("_clon").isNotNull()))
-    cells = (b.withColumn("cy", F.explode(F.sequence("_cy0", "_cy1")))
-             .withColumn("cx", F.explode(F.sequence("_cx0", "_cx1")))
-             .drop("_cy0", "_cy1", "_cx0", "_cx1"))
+    ncells = (F.col("_cy1") - F.col("_cy0") + 1) * (F.col("_cx1") - F.col("_cx0") + 1)
+    pts = with_ecef(reg.filter(located()), "latitude", "longitude", "_p")
+
+    cells = (b.filter(ncells <= MAX_CELLS_PER_REQUEST)
+             .withColumn("cy", F.explode(F.sequence("_cy0", "_cy1")))
+             .withColumn("cx", F.explode(F.sequence("_cx0", "_cx1"))))
     cells = with_ecef(cells, "_clat", "_clon", "_c")
     if cells_bound <= BROADCAST_ROW_LIMIT:
         cells = F.broadcast(cells)
-    pts = (with_ecef(reg.filter(located()), "latitude", "longitude", "_p")
-           .withColumn("cy", F.floor(F.col("latitude") / CELL_DEG))
-           .withColumn("cx", F.floor(F.col("longitude") / CELL_DEG)))
-    j = pts.join(cells, on=["cy", "cx"], how="inner")
+    keyed = (pts.withColumn("cy", F.floor(F.col("latitude") / CELL_DEG))
+             .withColumn("cx", F.floor(F.col("longitude") / CELL_DEG)))
+    j = keyed.join(cells, on=["cy", "cx"], how="inner").drop("cy", "cx")
+
+    if wide_bound:
+        dlat = F.col("_km") / F.lit(110.5)
+        edge = F.abs(F.col("_clat")) + dlat
+        dlon = F.col("_km") / (F.lit(111.3) * F.cos(F.radians(F.least(edge, F.lit(89.0)))))
+        wide = with_ecef(b.filter(ncells > MAX_CELLS_PER_REQUEST), "_clat", "_clon", "_c").withColumns({
+            "_lat_lo": F.col("_clat") - dlat, "_lat_hi": F.col("_clat") + dlat,
+            "_lon_lo": F.col("_clon") - dlon, "_lon_hi": F.col("_clon") + dlon,
+            "_lon_ok": (edge < 89.0) & (F.col("_clon") - dlon >= -180) & (F.col("_clon") + dlon <= 180)})
+        if wide_bound <= BROADCAST_ROW_LIMIT:
+            wide = F.broadcast(wide)
+        cond = (F.col("latitude").between(F.col("_lat_lo"), F.col("_lat_hi"))
+                & (~F.col("_lon_ok") | F.col("longitude").between(F.col("_lon_lo"), F.col("_lon_hi"))))
+        j2 = pts.join(wide, cond, "inner").drop("_lat_lo", "_lat_hi", "_lon_lo", "_lon_hi", "_lon_ok")
+        j = j.unionByName(j2)
+
     j = j.withColumn("_d", chord_km("_c", "_p")).filter(F.col("_d") <= F.col("_km"))
     if "_term" in centres.columns:
         j = j.filter(activity_predicate(F.col("_term"), term_mode, prepared=True))
     return (j.withColumn("distancia_km", round_half_up("_d", 2))
-            .drop("cy", "cx", "_c_x", "_c_y", "_c_z", "_p_x", "_p_y", "_p_z"))
+            .drop("_cy0", "_cy1", "_cx0", "_cx1", "_c_x", "_c_y", "_c_z", "_p_x", "_p_y", "_p_z"))
 
 
 def top_per_request(df: DataFrame, limit_col: str, max_limit: int, order: list[Column],
@@ -268,7 +296,7 @@ def radius_join(reg: DataFrame, centres: DataFrame, limit_col: str = "_limit") -
     """
     centres = centres.persist(StorageLevel.MEMORY_AND_DISK)
     stats = request_stats(centres, limit_col)
-    cand = radius_candidates(reg, centres, cells_bound=stats["cells"])
+    cand = radius_candidates(reg, centres, cells_bound=stats["cells"], wide_bound=stats["wide"])
     cap = stats["cap"]
     order = [F.col("distancia_km").asc(), F.col("cnpj").asc_nulls_last(), F.col("id").asc()]
     top = top_per_request(cand, limit_col, max(cap, 1), order)
@@ -329,7 +357,7 @@ def search_companies(reg: DataFrame, requests: DataFrame, centres: DataFrame,
     city_top = city_top.select(*SEARCH_COLUMNS[:-1], F.lit(None).cast("double").alias("distancia_km"))
 
     with_centre = req.filter(F.col("_clat").isNotNull() & F.col("_clon").isNotNull())
-    cand = radius_candidates(reg, with_centre, cells_bound=stats["cells"])
+    cand = radius_candidates(reg, with_centre, cells_bound=stats["cells"], wide_bound=stats["wide"])
     order = [F.col("distancia_km").asc(), F.col("cnpj").asc_nulls_last(), F.col("id").asc()]
     radius_top = top_per_request(cand, "_limit", cap, order, "_rk")
     radius_top = (radius_top.filter((F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))

@@ -335,3 +335,39 @@ def test_single_line_run_matches_python(spark, sf001):
         want = expected.get(i, (b["latitude"], b["longitude"]))
         assert (r["latitude"], r["longitude"]) == want
         assert (r["geocoding_nivel"], r["geocoding_origem"]) == (b["geocoding_nivel"], b["geocoding_origem"])
+
+
+def chord_km(lat1, lon1, lat2, lon2):
+    a, f = 6378137.0, 1 / 298.257223563
+    e2 = f * (2 - f)
+
+    def xyz(lat, lon):
+        p, l_ = math.radians(lat), math.radians(lon)
+        n = a / math.sqrt(1 - e2 * math.sin(p) ** 2)
+        return n * math.cos(p) * math.cos(l_), n * math.cos(p) * math.sin(l_), n * (1 - e2) * math.sin(p)
+
+    p1, p2 = xyz(lat1, lon1), xyz(lat2, lon2)
+    chord = math.sqrt(sum((u - v) ** 2 for u, v in zip(p1, p2)))
+    return 2 * 6371008.8 * math.asin(min(1.0, chord / (2 * 6371008.8))) / 1000.0
+
+
+def test_radius_join_wide_and_narrow_requests_match_python(spark, sf001):
+    reg = T.registry(spark, sf001)
+    centres = spark.createDataFrame(
+        [(1, -24.15, -50.64, 3.0, 50), (2, -24.15, -50.64, 900.0, 20000), (3, -24.0, -50.5, 0.5, 5)],
+        "request_id long, _clat double, _clon double, _km double, _limit int")
+    got = {(r["request_id"], r["id"]): r["distancia_km"] for r in S.radius_join(reg, centres).collect()}
+    pts = [r for r in reg.collect() if r["latitude"] is not None and r["longitude"] is not None]
+    expected = {}
+    for rid, clat, clon, km, lim in centres.collect():
+        cand = []
+        for r in pts:
+            d = chord_km(clat, clon, r["latitude"], r["longitude"])
+            if d <= km:
+                cand.append((float(Decimal(d).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)),
+                             r["cnpj"] is None, r["cnpj"] or "", r["id"]))
+        for dist, _, _, i in sorted(cand)[:lim]:
+            expected[(rid, i)] = dist
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert abs(got[k] - v) < 1e-9
