@@ -47,20 +47,18 @@ def excel_lines(rows: DataFrame) -> DataFrame:
                        F.concat_ws(";", *[excel_value(c) for c in EXCEL_COLUMNS]).alias("line"))
 
 
-def write_excel_files(lines: DataFrame, path: str, order: list[str] | None = None) -> str:
-    """One UTF-8 file per request: a byte-order mark and header, then its lines.
+def write_excel_files(lines: DataFrame, path: str) -> str:
+    """One UTF-8 file per request: a byte-order mark and header, then its lines by id.
 
-    Every request's lines go to one task (results are capped by the search
-    limit), sorted with the header first.
+    A request's lines are gathered into one text value, so the header is
+    always its file's first line; a request holds at most its search limit
+    of rows.
     """
     header = "\ufeff" + ";".join(EXCEL_COLUMNS)
-    heads = lines.select("request_id").distinct().select(
-        "request_id", F.lit(0).alias("_o"), F.lit(None).cast("long").alias("id"),
-        F.lit(header).alias("line"))
-    body = lines.select("request_id", F.lit(1).alias("_o"), "id", "line")
-    allrows = heads.unionByName(body)
-    (allrows.repartition("request_id")
-     .sortWithinPartitions("request_id", "_o", *(order or ["id"]))
-     .select("request_id", "line")
+    per_request = lines.groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("id", "line"))).alias("_ls"))
+    body = F.concat_ws("\n", F.transform("_ls", lambda x: x["line"]))
+    text = F.concat(F.lit(header), F.lit("\n"), body)
+    (per_request.select("request_id", text.alias("value"))
      .write.mode("errorifexists").partitionBy("request_id").text(path))
     return path
