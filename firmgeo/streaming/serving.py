@@ -70,9 +70,33 @@ ANSWER = T.StructType([T.StructField("request_key", T.StringType()),
                        T.StructField("display_name", T.StringType())])
 
 
+def _latest_per_key(answers: DataFrame) -> DataFrame:
+    """The deciding answer per request key: greatest received_at, then response_id."""
+    cols = [f.name for f in ANSWER.fields if f.name != "request_key"]
+    return (answers.groupBy("request_key")
+            .agg(F.max_by(F.struct(*cols), F.struct("received_at", "response_id")).alias("_a"))
+            .select("request_key", *[F.col(f"_a.{c}").alias(c) for c in cols]))
+
+
+def _answer_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Latest compacted state plus every answer logged after it."""
+    compacted = read_log(spark, f"{state_dir}/compacted", ANSWER)
+    last = compacted.agg(F.max("epoch").alias("m")).first()["m"]
+    log_ = read_log(spark, f"{state_dir}/answers", ANSWER)
+    if last is None:
+        return log_.drop("epoch")
+    return (compacted.filter(F.col("epoch") == last).drop("epoch")
+            .unionByName(log_.filter(F.col("epoch") > last).drop("epoch")))
+
+
 def cache_from_responses_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                                files_per_batch: int = 1) -> DataFrame:
-    """Classify streamed provider answers and keep the latest per request as the cache."""
+                                files_per_batch: int = 1, compact_every: int = 10) -> DataFrame:
+    """Classify streamed provider answers and keep the latest per request as the cache.
+
+    Every ``compact_every`` micro-batches the answer log is folded into a
+    keyed snapshot (one row per request key), so reading the cache never
+    scans more than one snapshot and the answers logged since.
+    """
     state_dir = state_dir or new_folder(spark, "answers-stream")
     answers = f"{state_dir}/answers"
     stream = stream_table(spark, tables_dir, "provider_responses", PROVIDER_RESPONSES,
@@ -81,17 +105,17 @@ def cache_from_responses_stream(spark: SparkSession, tables_dir: str, state_dir:
     def batch(df: DataFrame, epoch: int) -> None:
         cls = G.best_candidate(df).join(df.select("response_id", "received_at"), "response_id")
         append_epoch(cls.select(*[f.name for f in ANSWER.fields]), answers, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            state = _latest_per_key(_answer_state(spark, state_dir))
+            append_epoch(state, f"{state_dir}/compacted", epoch)
 
     _run(stream, state_dir, batch)
-    return cache_entries(read_log(spark, answers, ANSWER))
+    return cache_entries(_answer_state(spark, state_dir))
 
 
 def cache_entries(answers: DataFrame) -> DataFrame:
     """The cache as decided by the latest answer per key; errors are left out."""
-    latest = (answers.groupBy("request_key")
-              .agg(F.max_by(F.struct("status", "latitude", "longitude", "display_name"),
-                            F.struct("received_at", "response_id")).alias("_a"))
-              .select(F.col("request_key").alias("cache_key"), "_a.*"))
+    latest = _latest_per_key(answers).withColumnRenamed("request_key", "cache_key")
     kept = latest.filter(F.col("status").isin("hit", "miss"))
     return kept.select("cache_key", "status", "latitude", "longitude",
                        answer_value(F.col("latitude"), F.col("longitude"), F.col("display_name"))

@@ -162,3 +162,12 @@ def test_cache_json_file_round_trip(spark, sf001):
     want = {r["cache_key"]: parsed(r["value_json"]) for r in raw.collect()}
     assert got == want
     assert read_cache_json(spark, os.path.join(path, "missing")).count() == 0
+
+
+def test_answer_stream_compaction_keeps_the_same_cache(spark, sf001):
+    cols = ["cache_key", "status", "latitude", "longitude", "value_json"]
+    plain = serving.cache_from_responses_stream(spark, sf001, state_dir=tempfile.mkdtemp(prefix="a-"),
+                                                compact_every=0)
+    compacted = serving.cache_from_responses_stream(spark, sf001, state_dir=tempfile.mkdtemp(prefix="b-"),
+                                                    compact_every=1)
+    assert rows(plain.toPandas(), cols) == rows(compacted.toPandas(), cols)
