@@ -267,3 +267,13 @@ def test_search_falls_back_to_city_list(spark):
                                  "contact string, q string, latitude double, longitude double, requested_at timestamp")
     got = S.search_companies(reg, reqs, centres).collect()
     assert sorted(r["id"] for r in got) == [1, 2] and all(r["distancia_km"] is None for r in got)
+
+
+def test_text_sort_uses_unicode_collation(spark):
+    rows_ = [(1, i, n, f"{i:014d}") for i, n in enumerate(["b", "á", "A", None, "a"], start=1)]
+    df = spark.createDataFrame(rows_, "request_id long, id long, razao_social string, cnpj string").withColumn(
+        "distancia_km", F.lit(None).cast("double"))
+    got = [r["razao_social"] for r in V.sort_results(df, "razao_social").orderBy("position").collect()]
+    assert got == [None, "a", "A", "á", "b"]
+    desc = [r["razao_social"] for r in V.sort_results(df, "razao_social", False).orderBy("position").collect()]
+    assert desc == ["b", "á", "A", "a", None]
