@@ -269,7 +269,7 @@ def radius_candidates(reg: DataFrame, centres: DataFrame, term_mode: str = "eith
             .drop("_cy0", "_cy1", "_cx0", "_cx1", "_c_x", "_c_y", "_c_z", "_p_x", "_p_y", "_p_z"))
 
 
-def top_per_request(df: DataFrame, limit_col: str, max_limit: int, order: list[Column],
+def top_per_request(df: DataFrame, limit_col: str, cap: int, order: list[Column],
                     rank_name: str = "rank") -> DataFrame:
     """Keep the first ``limit_col`` rows per request_id in ``order``.
 
@@ -278,15 +278,10 @@ def top_per_request(df: DataFrame, limit_col: str, max_limit: int, order: list[C
     """
     w = Window.partitionBy("request_id").orderBy(*order)
     ranked = df.withColumn(rank_name, F.row_number().over(w))
-    return (ranked.filter(F.col(rank_name) <= F.lit(int(max_limit)))
+    return (ranked.filter(F.col(rank_name) <= F.lit(int(cap)))
             .filter(F.col(rank_name) <= F.col(limit_col)))
 
 
-def max_limit(requests: DataFrame, col: str) -> int:
-    r = requests.agg(F.max(col).alias("m")).first()
-    return int(r["m"]) if r and r["m"] is not None else 0
-
-
 def radius_join(reg: DataFrame, centres: DataFrame, limit_col: str = "_limit") -> DataFrame:
     """Radius search for every centre at once: the nearest rows per request.
 
