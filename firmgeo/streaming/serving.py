@@ -1,8 +1,8 @@
 """Streams of search requests and of provider answers.
 
-* Search requests arrive in any order; each micro-batch answers the request
-  ids it has not answered before (one answer per id) against the stored
-  registry and appends the summaries to a results log.
+* Search requests arrive in any order; streaming deduplication passes each
+  request id on once, and each micro-batch answers its requests against the
+  stored registry and appends the summaries to a results log.
 * Provider answers are classified as they arrive and appended to an answer
   log; the cache is the latest answer per request key (greatest received_at,
   then response id), with errors left out so they are asked again.
@@ -37,22 +37,22 @@ def _run(stream: DataFrame, state_dir: str, batch) -> None:
 
 def search_requests_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                            files_per_batch: int = 1) -> DataFrame:
-    """Answer streamed search requests once each; return all summaries so far."""
+    """Answer streamed search requests once each; return all summaries so far.
+
+    The stream drops request ids it has already seen with Spark's streaming
+    deduplication, whose state lives in the checkpoint, so a restart answers
+    no request twice and no batch has to read earlier answers.
+    """
     state_dir = state_dir or new_folder(spark, "search-stream")
     results = f"{state_dir}/results"
     reg = TB.registry(spark, tables_dir)
     centres = TB.city_centres(spark, tables_dir)
-    stream = stream_table(spark, tables_dir, "search_requests", SEARCH_REQUESTS, files_per_batch)
+    stream = (stream_table(spark, tables_dir, "search_requests", SEARCH_REQUESTS, files_per_batch)
+              .dropDuplicates(["request_id"]))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        answered = read_log(spark, results, KPI).filter(F.col("epoch") != epoch).select("request_id")
-        todo = (df.groupBy("request_id")
-                .agg(F.min_by(F.struct(*[c for c in df.columns if c != "request_id"]),
-                              F.col("requested_at")).alias("_r"))
-                .select("request_id", "_r.*")
-                .join(answered, "request_id", "left_anti"))
-        rows = S.search_companies(reg, todo, centres)
-        append_epoch(V.kpi_summary(rows, todo), results, epoch)
+        rows = S.search_companies(reg, df, centres)
+        append_epoch(V.kpi_summary(rows, df), results, epoch)
 
     _run(stream, state_dir, batch)
     out = read_log(spark, results, KPI)
