@@ -56,3 +56,16 @@ def test_address_run_counts_every_sampled_row(spark, sf001):
     out = locate_jobs.geocode_by_address(spark, sf001, limit=150, batch=100)
     exact = out.filter(F.col("geocoding_origem") == "gazetteer").count()
     assert 0 < exact <= 150
+
+
+def test_address_run_with_group_samplers_and_propagation(spark, sf001):
+    before = _located(T.registry(spark, sf001))
+    for sample in ("postcode", "popular_neighbourhood"):
+        out = locate_jobs.geocode_by_address(spark, sf001, sample=sample, limit=60, batch=30, max_batches=2,
+                                             propagate=True)
+        rows = by_id(out)
+        assert len(rows) == T.registry(spark, sf001).count()
+        for k, pt in before.items():
+            assert (rows[k]["latitude"], rows[k]["longitude"]) == pt
+        exact = [r for r in rows.values() if r["geocoding_origem"] == "gazetteer"]
+        assert 0 < len(exact) <= 60
