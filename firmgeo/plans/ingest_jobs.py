@@ -92,13 +92,16 @@ def apply_release(spark: SparkSession, tables_dir: str, registry: DataFrame, rel
 def ingest_release(spark: SparkSession, tables_dir: str, release: str | None = None,
                    keep_coordinates: bool = False) -> DataFrame:
     """Load one release into the registry and write the new snapshot (by uf)."""
-    est = T.read_table(spark, tables_dir, "establishment_records")
+    est, comp, mun, act = _raw(spark, tables_dir)
     release = release or T.latest_release(est)
     reg = T.registry(spark, tables_dir)
-    snap = apply_release(spark, tables_dir, reg, release, keep_coordinates)
+    extract = IG.build_registry(est, comp, mun, act, T.target_cities(spark, tables_dir), release)
+    snap = new_snapshot(M.upsert_registry(reg, extract, keep_coordinates), f"registry-{release}")
     before = reg.agg(F.max("id").alias("m")).first()["m"] or 0
-    stats = snap.agg(F.count_if(F.col("id") > before).alias("inserted")).first()
-    log.info("ingest_release %s: inserted=%s", release, stats["inserted"])
+    inserted = snap.filter(F.col("id") > before).count()
+    updated = snap.filter(F.col("id") <= before).join(
+        extract.select("cnpj"), "cnpj", "left_semi").count()
+    log.info("ingest_release %s: updated=%s inserted=%s", release, updated, inserted)
     return snap
 
 

@@ -25,10 +25,11 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
      .option("nullValue", "").option("emptyValue", "")
      .option("encoding", "UTF-8").option("compression", "gzip" if gz else "none")
      .csv(path))
-    return (df.sparkSession.read.schema(EXTRACT).option("header", True).option("escape", '"')
+    back = (df.sparkSession.read.schema(EXTRACT).option("header", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "").option("emptyValue", "")
             .option("multiLine", True).csv(path))
+    return back.orderBy(F.col("cnpj").asc_nulls_last())
 
 
 def excel_value(c) -> Column:
