@@ -132,3 +132,43 @@ def export_registry_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.exports import export_csv
     path = new_folder(spark, "registry-export") + ".csv.gz"
     return export_csv(T.registry(spark, tables_dir), path)
+
+
+def records_from_archives(spark: SparkSession, manifest: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Raw records of a release read straight from its archives.
+
+    ``manifest`` is a ``release_manifest`` result (release, path, file_name,
+    kind, seq); ``root`` is the folder the listing's paths are relative to.
+    Returns establishment, company, municipality and activity records with
+    the same columns as the record tables, so every ingest operator applies.
+    """
+    from ..schemas import CODE_FIELDS, COMPANY_FIELDS, ESTABLISHMENT_FIELDS
+    from ..sources.archives import scan_zipped_csv
+
+    rows = manifest.select("release", "path", "kind").collect()
+    if not rows:
+        raise ValueError("empty manifest")
+    release = rows[0]["release"]
+
+    def scan(kind: str, fields: list[str]) -> DataFrame:
+        paths = [f"{root.rstrip('/')}/{r['path']}" for r in rows if r["kind"] == kind]
+        return scan_zipped_csv(spark, paths, fields).withColumn("release", F.lit(release))
+
+    est = scan("estabelecimento", ESTABLISHMENT_FIELDS)
+    comp = scan("empresa", COMPANY_FIELDS)
+    mun = (scan("municipio", CODE_FIELDS).filter(F.col("n_fields") >= 2)
+           .select("codigo", "descricao", F.col("record_no")))
+    act = (scan("cnae", CODE_FIELDS).filter(F.col("n_fields") >= 2)
+           .select("codigo", "descricao", F.col("record_no")))
+    return {"establishment_records": est, "company_records": comp,
+            "municipality_codes": mun, "activity_codes": act}
+
+
+def build_registry_from_archives(spark: SparkSession, manifest: DataFrame, root: str,
+                                 cities: list[str], across_files: str = "first") -> DataFrame:
+    """The curated extract of the release in ``manifest``, read from its ZIP archives."""
+    rec = records_from_archives(spark, manifest, root)
+    release = manifest.select("release").first()["release"]
+    return IG.build_registry(rec["establishment_records"], rec["company_records"],
+                             rec["municipality_codes"], rec["activity_codes"], cities, release,
+                             across_files=across_files)
