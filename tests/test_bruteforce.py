@@ -7,6 +7,8 @@ import math
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from firmgeo.operators import views as V
@@ -49,7 +51,9 @@ def spread(row, n):
     return lat + math.sin(angle) * r, lon + math.cos(angle) * r, True
 
 
-def test_postcode_requests_match_python_json_keys(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_postcode_requests_match_python_json_keys(spark, tables, request):
+    sf001 = request.getfixturevalue(tables)
     items = locate_jobs.unseeded_postcodes(spark, sf001).collect()
     got = {(r["id"], r["step"]): r for r in locate_jobs.postcode_requests(spark, sf001).collect()}
     expected = {}
@@ -67,7 +71,9 @@ def test_postcode_requests_match_python_json_keys(spark, sf001):
         assert got[k]["cache_key"] == key
 
 
-def test_address_request_keys_match_python_json(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_address_request_keys_match_python_json(spark, tables, request):
+    sf001 = request.getfixturevalue(tables)
     got = locate_jobs.address_requests(spark, sf001).collect()
     assert got
     for r in got:
@@ -79,7 +85,9 @@ def test_address_request_keys_match_python_json(spark, sf001):
         assert r["cache_key"] == key_of(req, "nominatim")
 
 
-def test_spread_points_match_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_spread_points_match_python(spark, tables, request):
+    sf001 = request.getfixturevalue(tables)
     cities = T.target_cities(spark, sf001)
     reg = T.registry(spark, sf001).filter(F.col("cidade").isin(cities)).collect()
     pts = [r for r in reg if r["latitude"] is not None and r["longitude"] is not None]
@@ -96,7 +104,9 @@ def test_spread_points_match_python(spark, sf001):
         assert abs(g["display_latitude"] - lat) < 1e-12 and abs(g["display_longitude"] - lon) < 1e-12
 
 
-def test_map_layer_and_colour_slots_match_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_map_layer_and_colour_slots_match_python(spark, tables, request):
+    sf001 = request.getfixturevalue(tables)
     reqs = T.read_table(spark, sf001, "search_requests")
     view = S.search_view(S.search_companies(T.registry(spark, sf001), reqs, T.city_centres(spark, sf001)), reqs)
     srt = V.sort_results(view).collect()
@@ -161,7 +171,9 @@ def single_line(r):
     return ", ".join(parts + ["Brasil"])
 
 
-def test_refine_locations_match_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_refine_locations_match_python(spark, tables, request):
+    sf001 = request.getfixturevalue(tables)
     cities = T.target_cities(spark, sf001)
     rows = T.registry(spark, sf001).filter(F.col("cidade").isin(cities)).collect()
     cache = {r["cache_key"]: r["value_json"] for r in T.read_table(spark, sf001, "geocode_cache").collect()}
@@ -239,7 +251,9 @@ def classify(resp):
     return ("miss", None, None)
 
 
-def test_locate_from_responses_matches_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_locate_from_responses_matches_python(spark, tables, request):
+    sf001 = request.getfixturevalue(tables)
     reqs = locate_jobs.address_requests(spark, sf001).collect()
     latest = {}
     for r in T.read_table(spark, sf001, "provider_responses").filter("provider = 'nominatim'").collect():
@@ -287,7 +301,9 @@ def gazetteer_answer(req, streets, ceps, region=True):
     return p
 
 
-def test_resolve_requests_match_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_resolve_requests_match_python(spark, tables, request):
+    sf001 = request.getfixturevalue(tables)
     streets, ceps = gazetteer_maps(spark, sf001)
     cache = {r["cache_key"]: r["value_json"] for r in T.read_table(spark, sf001, "geocode_cache").collect()}
     reg = T.registry(spark, sf001)
@@ -311,7 +327,9 @@ def test_resolve_requests_match_python(spark, sf001):
             assert g["status"] == "hit" and (g["latitude"], g["longitude"]) == p
 
 
-def test_single_line_run_matches_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_single_line_run_matches_python(spark, tables, request):
+    sf001 = request.getfixturevalue(tables)
     streets, ceps = gazetteer_maps(spark, sf001)
     cache = {r["cache_key"]: r["value_json"] for r in T.read_table(spark, sf001, "geocode_cache").collect()}
     cities = T.target_cities(spark, sf001)
