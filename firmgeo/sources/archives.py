@@ -16,6 +16,7 @@ import os
 import zipfile
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,9 +30,24 @@ def _schema(fields: list[str]) -> T.StructType:
         + [T.StructField(f, T.StringType()) for f in fields])
 
 
+def _open(path: str):
+    """A seekable binary file for a local path or a URI (hdfs://, s3://, file://)."""
+    if "://" in path:
+        fs, inner = pafs.FileSystem.from_uri(path)
+        return fs.open_input_file(inner)
+    return open(path, "rb")
+
+
+def _size(path: str) -> int:
+    if "://" in path:
+        fs, inner = pafs.FileSystem.from_uri(path)
+        return fs.get_file_info(inner).size
+    return os.path.getsize(path)
+
+
 def _records(path: str):
     """Records of the first member; line ends are removed before parsing."""
-    with zipfile.ZipFile(path) as zf:
+    with _open(path) as fh, zipfile.ZipFile(fh) as zf:
         names = zf.namelist()
         if not names:
             return
@@ -56,7 +72,7 @@ def scan_zipped_csv(spark: SparkSession, paths: list[str], fields: list[str],
     def run(batches):
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                name = os.path.basename(path)
+                name = path.rstrip("/").rsplit("/", 1)[-1]
                 cols: list[list] = [[] for _ in range(width + 3)]
                 for i, rec in enumerate(_records(path)):
                     cols[0].append(name)
@@ -80,10 +96,11 @@ def _arrow(schema: T.StructType) -> pa.Schema:
 
 
 def check_archive(path: str) -> str:
-    """'valid', 'empty' or 'not_zip' for one archive on disk."""
-    if os.path.getsize(path) == 0:
+    """'valid', 'empty' or 'not_zip' for one archive (local path or URI)."""
+    if _size(path) == 0:
         return "empty"
-    return "valid" if zipfile.is_zipfile(path) else "not_zip"
+    with _open(path) as fh:
+        return "valid" if zipfile.is_zipfile(fh) else "not_zip"
 
 
 def audit_archive_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -101,7 +118,7 @@ def audit_archive_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         for batch in batches:
             ps = batch.column("path").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ps), pa.array([os.path.getsize(p) for p in ps], pa.int64()),
+                [pa.array(ps), pa.array([_size(p) for p in ps], pa.int64()),
                  pa.array([check_archive(p) for p in ps])], schema=_arrow_out())
 
     return listing.mapInArrow(run, out)

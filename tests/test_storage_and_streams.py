@@ -40,6 +40,10 @@ def test_zip_reader_streams_first_member(spark):
     assert got[2]["cnpj_ordem"] == "b" and got[2]["cnpj_dv"] is None
     assert {r["file_name"] for r in got} == {"Estabelecimentos0.zip"}
     assert archives.check_archive(path) == "valid"
+    # The same archive through a URI, as on a cluster file system.
+    assert archives.check_archive("file://" + path) == "valid"
+    by_uri = archives.scan_zipped_csv(spark, ["file://" + path], ESTABLISHMENT_FIELDS)
+    assert by_uri.count() == 4
 
 
 def test_registry_table_round_trip(spark, sf001):
