@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import new_folder
@@ -91,17 +91,21 @@ def apply_release(spark: SparkSession, tables_dir: str, registry: DataFrame, rel
 
 def ingest_release(spark: SparkSession, tables_dir: str, release: str | None = None,
                    keep_coordinates: bool = False) -> DataFrame:
-    """Load one release into the registry and write the new snapshot (by uf)."""
+    """Load one release into the registry and write the new snapshot (by uf).
+
+    Rows updated and inserted are counted while the snapshot is written.
+    """
     est, comp, mun, act = _raw(spark, tables_dir)
     release = release or T.latest_release(est)
     reg = T.registry(spark, tables_dir)
     extract = IG.build_registry(est, comp, mun, act, T.target_cities(spark, tables_dir), release)
-    snap = new_snapshot(M.upsert_registry(reg, extract, keep_coordinates), f"registry-{release}")
-    before = reg.agg(F.max("id").alias("m")).first()["m"] or 0
-    inserted = snap.filter(F.col("id") > before).count()
-    updated = snap.filter(F.col("id") <= before).join(
-        extract.select("cnpj"), "cnpj", "left_semi").count()
-    log.info("ingest_release %s: updated=%s inserted=%s", release, updated, inserted)
+    merged = M.upsert_registry(reg, extract, keep_coordinates, with_change=True)
+    obs = Observation("ingest_release")
+    merged = merged.observe(obs, F.count_if(F.col("_change") == "updated").alias("updated"),
+                            F.count_if(F.col("_change") == "inserted").alias("inserted")).drop("_change")
+    snap = new_snapshot(merged, f"registry-{release}")
+    counts = obs.get
+    log.info("ingest_release %s: updated=%s inserted=%s", release, counts["updated"], counts["inserted"])
     return snap
 
 
