@@ -190,7 +190,8 @@ def geocode_by_postcode(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     items = cut_lineage(SM.unseeded_postcodes(reg, cities, None, limit))
     reqs = R.postcode_requests(items, "gazetteer")
     cache = _work_cache(spark, tables_dir)
-    hits = G.first_hit(_answer_and_lookup(reqs, cache, gaz)).filter(F.col("hit_step").isNotNull())
+    found = cut_lineage(G.first_hit(_answer_and_lookup(reqs, cache, gaz)))
+    hits = found.filter(F.col("hit_step").isNotNull())
     points = (hits.join(items.select("id", "cidade", "cep"), "id")
               .select("cidade", "cep", "latitude", "longitude"))
     out = I.propagate_postcode(reg, points, cities, as_of, "gazetteer_cep")
@@ -200,9 +201,8 @@ def geocode_by_postcode(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     obs = Observation("geocode_by_postcode")
     out = out.observe(obs, F.count_if(F.col("geocoding_origem") == "gazetteer_cep").alias("resolved"))
     snap = new_snapshot(out, "registry-located")
-    tried = reqs.join(hits.select("id", "hit_step"), "id", "left").filter(
-        F.col("hit_step").isNull() | (F.col("step") <= F.col("hit_step"))).count()
-    _report(spark, "geocode_by_postcode", items.count(), tried, obs.get["resolved"])
+    stats = found.agg(F.count(F.lit(1)).alias("n"), F.sum("attempts").alias("a")).first()
+    _report(spark, "geocode_by_postcode", int(stats["n"]), int(stats["a"] or 0), obs.get["resolved"])
     return snap
 
 
