@@ -21,7 +21,7 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 BLOCK_WORDS = 256
 # Rows that one window partition is meant to hold.
-_RUN_ROWS = 4096
+_RUN_ROWS = 1024
 _GOLDEN = 0.6180339887498949
 
 
