@@ -19,7 +19,7 @@ def write_new(folder: str, suffix: str, data: bytes) -> str:
     store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
     name = f"{uuid.uuid4().hex}{suffix}"
     store.create_dir(path, recursive=True)
-    with store.open_output_stream(f"{path}/{name}") as out:
+    with store.open_output_stream(f"{path}/{name}", compression=None) as out:
         out.write(data)
     return name
 
