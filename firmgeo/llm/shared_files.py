@@ -1,4 +1,4 @@
-"""Binary files in a shared store, written by tasks and read back through Spark.
+"""Binary files in a shared store that tasks write and read.
 
 Each attempt of a task writes files under names of its own; only the files
 that successful tasks report are ever read, so a lost executor or a repeated
@@ -10,13 +10,16 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+
+def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store of a folder (any URI that Arrow opens, or a local path) and the folder's path in it."""
+    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
 
 
 def write_new(folder: str, suffix: str, data: bytes) -> str:
-    """Write ``data`` to a new file in ``folder`` (any URI that Arrow opens) and return its name."""
-    store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+    """Write ``data`` to a new file in ``folder`` and return its name."""
+    store, path = _open_store(folder)
     name = f"{uuid.uuid4().hex}{suffix}"
     store.create_dir(path, recursive=True)
     with store.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -24,8 +27,7 @@ def write_new(folder: str, suffix: str, data: bytes) -> str:
     return name
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str, names: DataFrame) -> DataFrame:
-    """``name, content`` of the files in ``folder`` that ``names`` lists."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    found = found.select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
-    return found.join(names.select("name"), "name", "left_semi")
+def read_file(folder: str, name: str) -> bytes:
+    store, path = _open_store(folder)
+    with store.open_input_file(f"{path}/{name}") as file:
+        return file.read()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from firmgeo.config import cut_lineage, new_folder, table_path
 from firmgeo.llm import simple8b
-from firmgeo.llm.shared_files import read_files, write_new
+from firmgeo.llm.shared_files import read_file, write_new
 from firmgeo.llm.tokenizing import encoder, vocabulary_path
 
 MAGIC = b"S8T1"
@@ -94,7 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     return cut_lineage(ordered.mapInPandas(write, "name string, first_doc long, n_ids long"))
 
 
-def read_token_files(spark: SparkSession, folder: str, files: DataFrame, with_ids: bool = True) -> DataFrame:
+def read_token_files(folder: str, files: DataFrame, with_ids: bool = True) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` and, if asked for, ``token_ids`` of all documents in the files.
 
     ``start`` counts the ids of all documents before.
@@ -102,9 +102,9 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame, with_id
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"], strict=True):
+            for name in batch["name"]:
                 at, rows = 0, []
-                for doc, ids in read_documents(content):
+                for doc, ids in read_documents(read_file(folder, name)):
                     data = ids.astype("<u4").tobytes()
                     rows.append((name, doc, at, len(ids), zlib.crc32(data), data)[: 5 + with_ids])
                     at += len(ids)
@@ -114,7 +114,7 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame, with_id
     names = [x.split()[0] for x in schema.split(", ")]
     before = Window.orderBy("first_doc", "name").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("name", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("_before"))
-    rows = read_files(spark, folder, SUFFIX, files).mapInPandas(read, schema).join(starts, "name")
+    rows = files.select("name").mapInPandas(read, schema).join(starts, "name")
     return rows.select("doc_id", (F.col("_before") + F.col("_at")).alias("start"), *names[3:])
 
 
@@ -122,4 +122,4 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and describe each from what the files hold."""
     folder = new_folder(spark, "token-files")
     files = write_token_files(spark.read.parquet(table_path(tables_dir, "documents")), folder, vocabulary_path("byte_bpe_50k.json"))
-    return read_token_files(spark, folder, files, with_ids=False)
+    return read_token_files(folder, files, with_ids=False)

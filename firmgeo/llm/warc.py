@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmgeo.config import cut_lineage, new_folder, table_path
-from firmgeo.llm.shared_files import read_files, write_new
+from firmgeo.llm.shared_files import read_file, write_new
 
 SUFFIX = ".warc.gz"
 FILE_BYTES = 32_000_000
@@ -114,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: dt
     return cut_lineage(resolve_revisits(pages, least_bytes).mapInPandas(write, "name string, records long"))
 
 
-def read_archives(spark: SparkSession, folder: str, files: DataFrame, with_payload: bool = True) -> DataFrame:
+def read_archives(folder: str, files: DataFrame, with_payload: bool = True) -> DataFrame:
     """One row per record of the listed archives.
 
     ``page_id, url, payload_bytes, payload_digest, record_type, refers_to`` and,
@@ -124,9 +124,9 @@ def read_archives(spark: SparkSession, folder: str, files: DataFrame, with_paylo
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
+            for name in batch["name"]:
                 rows = []
-                for head, http, payload in read_records(content):
+                for head, http, payload in read_records(read_file(folder, name)):
                     stored = head["warc-type"] == "response"
                     size = len(payload) if stored else int(http["content-length"])
                     digest = _digest(payload) if stored else head["warc-payload-digest"].removeprefix("sha1:")
@@ -141,7 +141,7 @@ def read_archives(spark: SparkSession, folder: str, files: DataFrame, with_paylo
     schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, record_id string, refers_to_id string"
               + ", payload binary" * with_payload)
     names = [x.split()[0] for x in schema.split(", ")]
-    records = cut_lineage(read_files(spark, folder, SUFFIX, files).mapInPandas(read, schema))
+    records = cut_lineage(files.select("name").mapInPandas(read, schema))
     named = records.where("refers_to_id is not null").select("refers_to_id").distinct()
     original = records.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"))
     original = original.join(named, "refers_to_id", "left_semi").distinct()
@@ -152,4 +152,4 @@ def archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and describe every record."""
     folder = new_folder(spark, "web-archives")
     files = write_archives(spark.read.parquet(table_path(tables_dir, "pages")), folder)
-    return read_archives(spark, folder, files, with_payload=False)
+    return read_archives(folder, files, with_payload=False)
