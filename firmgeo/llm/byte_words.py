@@ -77,8 +77,8 @@ _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the index of its first word (plus the total)."""
+def word_ranges(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes, where each word starts and ends, and for each text the index of its first word (plus the total)."""
     data, offsets = joined(texts)
     inside = _WORD_BYTE[data]
     before = np.zeros(len(data), bool)
@@ -89,4 +89,10 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     before[cuts] = False
     after[cuts[1:] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return piece_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+    return data, starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the index of its first word (plus the total)."""
+    data, starts, ends, bounds = word_ranges(texts)
+    return piece_hashes(data, starts, ends), bounds
