@@ -1,10 +1,10 @@
 """Search operators: activity, contact, text and region filters, city search,
 radius search over one centre, and the batched radius join over many centres.
 
-The radius join is the distributed form of the single search: each centre's
-covering box is cut into grid cells, registry points are keyed by their cell,
-and an equi-join on the cell replaces a spatial index.  Only the small
-request-cell side is ever broadcast, and only after its size is checked.
+The radius join is the distributed form of the single search: space is cut
+into cubes at least as wide as a request's radius, so the cube of a centre and
+its 26 neighbours hold every point in range, anywhere on Earth.  An equi-join
+on the cube replaces a spatial index.
 """
 
 from __future__ import annotations
@@ -12,21 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
-from ..config import (BROADCAST_ROW_LIMIT, DEFAULT_BOX, DEFAULT_KM, DEFAULT_RADIUS_LIMIT,
-                      DEFAULT_SEARCH_LIMIT)
+from ..config import (DEFAULT_BOX, DEFAULT_KM, DEFAULT_RADIUS_LIMIT, DEFAULT_SEARCH_LIMIT,
+                      cut_lineage)
 from ..functions.geo import (box_predicate, chord_km, distance_km, in_box, located, round_half_up,
                              with_ecef)
 from ..functions.text import col_, cut_term, drop_accents, fold, nonempty, strip
 from ..schemas import EXTRACT_COLUMNS
 
 RESULT_COLUMNS = ["id", *EXTRACT_COLUMNS]
-# Grid cell edge in degrees for the radius join (about 5.5 km of latitude).
-CELL_DEG = 0.05
-# Requests whose box spans more cells than this (radius beyond ~500 km) are
-# matched on their box instead of the grid.
-MAX_CELLS_PER_REQUEST = 40_000
+# Cube edges of the radius join; a request uses the smallest one not below its
+# radius.  The last one is wider than the Earth.
+CUBE_KM = (4.0, 16.0, 64.0, 256.0, 1024.0, 4096.0, 16384.0)
+# Parts in which the rows of one request are ranked before they meet.
+RANK_PARTS = 64
 
 
 def prepare_term(term: Column) -> Column:
@@ -47,7 +45,8 @@ def _like(c: Column, t: Column, prefix: bool) -> Column:
     """
     lc, lt = F.lower(c), F.lower(t)
     plain = lc.startswith(lt) if prefix else lc.contains(lt)
-    pattern = F.concat(lt, F.lit("%")) if prefix else F.concat(F.lit("%"), lt, F.lit("%"))
+    escaped = F.replace(lt, F.lit("\\"), F.lit("\\\\"))  # a backslash stands for itself
+    pattern = F.concat(escaped, F.lit("%")) if prefix else F.concat(F.lit("%"), escaped, F.lit("%"))
     wild = F.like(lc, pattern)
     return F.coalesce(F.when(t.rlike("[%_]"), wild).otherwise(plain), F.lit(False))
 
@@ -172,10 +171,12 @@ def city_search(reg: DataFrame, city: str, uf: str, term: str | None = None,
 def attach_provenance(result: DataFrame, reg: DataFrame) -> DataFrame:
     """Add geocoding_nivel and geocoding_origem by cnpj (highest id wins).
 
-    The registry side is reduced to one row per key by an aggregate before the
-    join, so repeated keys never multiply result rows.
+    The registry is cut to the keys of the result, then reduced to one row per
+    key, so repeated keys never multiply result rows.
     """
+    keys = result.select("cnpj").distinct()
     prov = (reg.filter(F.col("cnpj").isNotNull())
+            .join(keys, "cnpj", "left_semi")
             .groupBy("cnpj")
             .agg(F.max_by(F.struct("geocoding_nivel", "geocoding_origem"), F.col("id")).alias("_p"))
             .select("cnpj", F.col("_p.geocoding_nivel").alias("geocoding_nivel"),
@@ -184,102 +185,55 @@ def attach_provenance(result: DataFrame, reg: DataFrame) -> DataFrame:
     return base.join(prov, on="cnpj", how="left")
 
 
-def _cell_bounds(centres: DataFrame) -> DataFrame:
-    """Add the grid-cell range (cy0..cy1, cx0..cx1) covering each centre's box."""
-    dlat = F.col("_km") / F.lit(110.5)
-    edge = F.abs(F.col("_clat")) + dlat
-    dlon = F.col("_km") / (F.lit(111.3) * F.cos(F.radians(F.least(edge, F.lit(89.0)))))
-    return centres.withColumns({
-        "_cy0": F.floor((F.col("_clat") - dlat) / CELL_DEG),
-        "_cy1": F.floor((F.col("_clat") + dlat) / CELL_DEG),
-        "_cx0": F.floor((F.col("_clon") - dlon) / CELL_DEG),
-        "_cx1": F.floor((F.col("_clon") + dlon) / CELL_DEG)})
+def _cube_edge(km) -> Column:
+    return F.coalesce(*[F.when(col_(km) <= e, F.lit(e)) for e in CUBE_KM], F.lit(CUBE_KM[-1]))
 
 
-def request_stats(centres: DataFrame, limit_col: str | None = "_limit") -> dict:
-    """One pass over the requests: row count, grid cells, wide requests and largest limit.
+def _cube(prefix: str) -> list[Column]:
+    """Cube numbers of a point given by its Earth-centred coordinates in metres."""
+    return [F.floor(F.col(f"{prefix}_{axis}") / (F.col("_edge") * 1000)) for axis in "xyz"]
 
-    These bound what the radius join broadcasts (requests and their cells)
-    and the literal cap of the per-request top-k.
-    """
-    b = _cell_bounds(centres)
-    located_c = F.col("_clat").isNotNull() & F.col("_clon").isNotNull()
-    ncells = (F.col("_cy1") - F.col("_cy0") + 1) * (F.col("_cx1") - F.col("_cx0") + 1)
-    gridded = located_c & (ncells <= MAX_CELLS_PER_REQUEST)
-    aggs = [F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.when(gridded, ncells)), F.lit(0)).alias("cells"),
-            F.count_if(located_c & ~gridded).alias("wide")]
-    if limit_col:
-        aggs.append(F.max(limit_col).alias("cap"))
-    r = b.agg(*aggs).first()
-    return {"rows": int(r["rows"]), "cells": int(r["cells"]), "wide": int(r["wide"]),
-            "cap": int(r["cap"]) if limit_col and r["cap"] is not None else 0}
-
-
-def radius_candidates(reg: DataFrame, centres: DataFrame, term_mode: str = "either",
-                      cells_bound: int | None = None, wide_bound: int | None = None) -> DataFrame:
+
+def radius_candidates(reg: DataFrame, centres: DataFrame, term_mode: str = "either") -> DataFrame:
     """All (request, registry row) pairs within each request's radius.
 
     ``centres`` has request_id, _clat, _clon, _km and optionally _term.
-    Returns the registry columns plus request_id and the unrounded ``_d``
-    and rounded ``distancia_km``.  Requests are keyed to grid cells, the
-    registry is keyed by its own cell, and the two meet on an equi-join.
-    The cells are broadcast when ``cells_bound`` (from ``request_stats``)
-    proves them small; otherwise both sides shuffle on the cell.  A request
-    whose box would need more than ``MAX_CELLS_PER_REQUEST`` cells is instead
-    matched on its box directly (a broadcast range join), so no radius makes
-    the cell table explode.
+    Returns the registry columns plus the request's columns, the unrounded
+    ``_d`` and the rounded ``distancia_km``.  Points are keyed once per cube
+    edge that the requests use, so every radius takes the same path.
     """
-    if cells_bound is None or wide_bound is None:
-        st = request_stats(centres, None)
-        cells_bound, wide_bound = st["cells"], st["wide"]
-    b = _cell_bounds(centres.filter(F.col("_clat").isNotNull() & F.col("_clon").isNotNull()))
-    ncells = (F.col("_cy1") - F.col("_cy0") + 1) * (F.col("_cx1") - F.col("_cx0") + 1)
+    located_c = centres.filter(F.col("_clat").isNotNull() & F.col("_clon").isNotNull())
+    asked = with_ecef(located_c.withColumn("_edge", _cube_edge("_km")), "_clat", "_clon", "_c")
+    edges = [r["_edge"] for r in asked.select("_edge").distinct().collect()]  # at most one per entry of CUBE_KM
+    near = F.array(*[F.struct(*[F.lit(i).alias(a) for i, a in zip((x, y, z), "xyz")])
+                     for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
+    x, y, z = _cube("_c")
+    asked = (asked.withColumn("_near", F.explode(near))
+             .withColumns({"_i": x + F.col("_near.x"), "_j": y + F.col("_near.y"), "_k": z + F.col("_near.z")})
+             .drop("_near"))
     pts = with_ecef(reg.filter(located()), "latitude", "longitude", "_p")
-
-    cells = (b.filter(ncells <= MAX_CELLS_PER_REQUEST)
-             .withColumn("cy", F.explode(F.sequence("_cy0", "_cy1")))
-             .withColumn("cx", F.explode(F.sequence("_cx0", "_cx1"))))
-    cells = with_ecef(cells, "_clat", "_clon", "_c")
-    if cells_bound <= BROADCAST_ROW_LIMIT:
-        cells = F.broadcast(cells)
-    keyed = (pts.withColumn("cy", F.floor(F.col("latitude") / CELL_DEG))
-             .withColumn("cx", F.floor(F.col("longitude") / CELL_DEG)))
-    j = keyed.join(cells, on=["cy", "cx"], how="inner").drop("cy", "cx")
-
-    if wide_bound:
-        dlat = F.col("_km") / F.lit(110.5)
-        edge = F.abs(F.col("_clat")) + dlat
-        dlon = F.col("_km") / (F.lit(111.3) * F.cos(F.radians(F.least(edge, F.lit(89.0)))))
-        wide = with_ecef(b.filter(ncells > MAX_CELLS_PER_REQUEST), "_clat", "_clon", "_c").withColumns({
-            "_lat_lo": F.col("_clat") - dlat, "_lat_hi": F.col("_clat") + dlat,
-            "_lon_lo": F.col("_clon") - dlon, "_lon_hi": F.col("_clon") + dlon,
-            "_lon_ok": (edge < 89.0) & (F.col("_clon") - dlon >= -180) & (F.col("_clon") + dlon <= 180)})
-        if wide_bound <= BROADCAST_ROW_LIMIT:
-            wide = F.broadcast(wide)
-        cond = (F.col("latitude").between(F.col("_lat_lo"), F.col("_lat_hi"))
-                & (~F.col("_lon_ok") | F.col("longitude").between(F.col("_lon_lo"), F.col("_lon_hi"))))
-        j2 = pts.join(wide, cond, "inner").drop("_lat_lo", "_lat_hi", "_lon_lo", "_lon_hi", "_lon_ok")
-        j = j.unionByName(j2)
-
+    pts = pts.withColumn("_edge", F.explode(F.array(*map(F.lit, edges or CUBE_KM[:1]))))
+    x, y, z = _cube("_p")
+    j = pts.withColumns({"_i": x, "_j": y, "_k": z}).join(asked, ["_edge", "_i", "_j", "_k"])
     j = j.withColumn("_d", chord_km("_c", "_p")).filter(F.col("_d") <= F.col("_km"))
     if "_term" in centres.columns:
         j = j.filter(activity_predicate(F.col("_term"), term_mode, prepared=True))
     return (j.withColumn("distancia_km", round_half_up("_d", 2))
-            .drop("_cy0", "_cy1", "_cx0", "_cx1", "_c_x", "_c_y", "_c_z", "_p_x", "_p_y", "_p_z"))
+            .drop("_edge", "_i", "_j", "_k", "_c_x", "_c_y", "_c_z", "_p_x", "_p_y", "_p_z"))
 
 
-def top_per_request(df: DataFrame, limit_col: str, cap: int, order: list[Column],
-                    rank_name: str = "rank") -> DataFrame:
-    """Keep the first ``limit_col`` rows per request_id in ``order``.
+def top_per_request(df: DataFrame, limit_col: str, order: list[Column],
+                    rank_name: str = "rank", key: str = "request_id") -> DataFrame:
+    """Keep the first ``limit_col`` rows per ``key`` in ``order``.
 
-    A literal cap (the largest limit of any request) lets Spark cut each
-    request's rows on the map side before the shuffle.
+    Rows are ranked within parts of a request first, so whatever its limit, no
+    task sorts all rows of a large request.
     """
-    w = Window.partitionBy("request_id").orderBy(*order)
-    ranked = df.withColumn(rank_name, F.row_number().over(w))
-    return (ranked.filter(F.col(rank_name) <= F.lit(int(cap)))
-            .filter(F.col(rank_name) <= F.col(limit_col)))
+    part = F.pmod(F.xxhash64("id"), F.lit(RANK_PARTS))
+    own = F.row_number().over(Window.partitionBy(key, part).orderBy(*order))
+    first = df.withColumn(rank_name, own).filter(F.col(rank_name) <= F.col(limit_col))
+    ranked = first.withColumn(rank_name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.filter(F.col(rank_name) <= F.col(limit_col))
 
 
 def radius_join(reg: DataFrame, centres: DataFrame, limit_col: str = "_limit") -> DataFrame:
@@ -289,12 +243,9 @@ def radius_join(reg: DataFrame, centres: DataFrame, limit_col: str = "_limit") -
     Returns request_id, id, cnpj, distancia_km and rank (1, 2, ...), ordered
     per request by rounded distance, cnpj and id.
     """
-    centres = centres.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = request_stats(centres, limit_col)
-    cand = radius_candidates(reg, centres, cells_bound=stats["cells"], wide_bound=stats["wide"])
-    cap = stats["cap"]
     order = [F.col("distancia_km").asc(), F.col("cnpj").asc_nulls_last(), F.col("id").asc()]
-    top = top_per_request(cand, limit_col, max(cap, 1), order)
+    slim = ["request_id", limit_col, "id", "cnpj", "distancia_km"]
+    top = top_per_request(radius_candidates(reg, centres).select(*slim), limit_col, order)
     return top.select("request_id", "id", "cnpj", "distancia_km", F.col("rank").cast("int"))
 
 
@@ -338,36 +289,27 @@ def search_companies(reg: DataFrame, requests: DataFrame, centres: DataFrame,
     centre, the radius branch takes the nearest ``limit`` rows (activity in
     ``either`` mode) and then keeps only the city's rows.  A non-empty radius
     branch wins; otherwise the city branch is returned with NULL distance.
-    The registry is scanned once per branch; requests are the broadcast side.
+    Requests that ask the same of the same city share one listing.
     """
-    req = normalize_requests(requests, centres, km, limit).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = request_stats(req, "_limit")
-    cap = max(stats["cap"], 1)
-    reqs_small = F.broadcast(req) if stats["rows"] <= BROADCAST_ROW_LIMIT else req
-
-    city_rows = (reg.join(reqs_small, (F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))
+    req = cut_lineage(normalize_requests(requests, centres, km, limit))
+    same = F.struct("_city", "_state", F.coalesce("_term", F.lit("\0")), "_limit")
+    req = req.withColumn("_listing", F.xxhash64(same))
+    listings = req.select("_listing", "_city", "_state", "_term", "_limit").dropDuplicates(["_listing"])
+    city_rows = (reg.join(listings, (F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))
                  .filter(activity_predicate(F.col("_term"), "auto", prepared=True)))
-    city_top = top_per_request(city_rows, "_limit", cap,
-                               [F.col("cnpj").asc_nulls_last(), F.col("id").asc()], "_rk")
-    city_top = city_top.select(*SEARCH_COLUMNS[:-1], F.lit(None).cast("double").alias("distancia_km"))
+    listed = cut_lineage(top_per_request(city_rows, "_limit", [F.col("cnpj").asc_nulls_last(), F.col("id").asc()],
+                                         "_rk", key="_listing").select("_listing", *SEARCH_COLUMNS[1:-1]))
 
-    with_centre = req.filter(F.col("_clat").isNotNull() & F.col("_clon").isNotNull())
-    cand = radius_candidates(reg, with_centre, cells_bound=stats["cells"], wide_bound=stats["wide"])
+    answerable = req.join(listed.select("_listing").distinct(), "_listing", "left_semi")
     order = [F.col("distancia_km").asc(), F.col("cnpj").asc_nulls_last(), F.col("id").asc()]
-    radius_top = top_per_request(cand, "_limit", cap, order, "_rk")
-    radius_top = (radius_top.filter((F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))
-                  .select(*SEARCH_COLUMNS))
-
-    # Both branches hold at most the requests' limits of rows; keeping them
-    # avoids computing each branch twice (for its rows and for its id set).
-    city_top = city_top.persist(StorageLevel.MEMORY_AND_DISK)
-    radius_top = radius_top.persist(StorageLevel.MEMORY_AND_DISK)
-    # Both id sets are at most one row per request; AQE broadcasts them at run time.
-    has_city = city_top.select("request_id").distinct()
-    has_radius = radius_top.select("request_id").distinct()
-    radius_part = radius_top.join(has_city, "request_id", "left_semi")
-    city_part = city_top.join(has_radius, "request_id", "left_anti")
-    return radius_part.unionByName(city_part)
+    radius_top = top_per_request(radius_candidates(reg, answerable), "_limit", order, "_rk")
+    radius_top = cut_lineage(radius_top.filter((F.col("cidade") == F.col("_city")) & (F.col("uf") == F.col("_state")))
+                             .select(*SEARCH_COLUMNS))
+
+    others = answerable.join(radius_top.select("request_id").distinct(), "request_id", "left_anti")
+    city_part = (others.select("request_id", "_listing").join(listed, "_listing")
+                 .withColumn("distancia_km", F.lit(None).cast("double")).select(*SEARCH_COLUMNS))
+    return radius_top.unionByName(city_part)
 
 
 def search_view(search_rows: DataFrame, requests: DataFrame) -> DataFrame:

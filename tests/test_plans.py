@@ -26,7 +26,8 @@ def test_radius_join_is_an_equi_join(spark, sf001):
     p = plan(search_jobs.radius_join(spark, sf001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     assert "BroadcastHashJoin" in p or "SortMergeJoin" in p
-    assert "WindowGroupLimit" in p
+    # Rows are ranked in parts of a request before the request's best ones meet.
+    assert "hashpartitioning(request_id" in p and p.count("Window [") == 2
 
 
 def test_search_city_branch_broadcasts_requests(spark, sf001):
