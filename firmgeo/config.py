@@ -7,9 +7,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Region box of the target cities: (lat_min, lat_max, lon_min, lon_max), inclusive.
 DEFAULT_BOX = (-24.40, -23.90, -50.95, -50.35)
@@ -21,15 +21,13 @@ DEFAULT_SEARCH_LIMIT = 500
 # Timestamp written by location jobs when the caller gives none.
 DEFAULT_AS_OF = _dt.datetime(2026, 6, 1, 0, 0, 0)
 
-# Largest row count a side may have to be broadcast by ``small_side``.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def build_session(master: str | None = None, app_name: str = "firmgeo",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, shared_folder: str | None = None) -> SparkSession:
     """Session with AQE, skew-join handling and UTC time.
 
-    On a cluster, pass no master and let spark-submit decide.
+    On a cluster, pass no master and let spark-submit decide.  ``shared_folder``
+    becomes ``spark.checkpoint.dir``, where snapshots and checkpoints go.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -44,6 +42,8 @@ def build_session(master: str | None = None, app_name: str = "firmgeo",
         # Checkpoint files of lineage cuts are removed by Spark once unused.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if shared_folder:
+        builder = builder.config("spark.checkpoint.dir", shared_folder)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -64,7 +64,6 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="firmgeo-")
         sc.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -81,24 +80,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checked_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
-    """``small_side`` that also returns the row count it checked (capped at limit + 1)."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(limit + 1).count()
-    return (F.broadcast(kept) if n <= limit else kept), n
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``limit`` rows.
-
-    The side is persisted before it is counted, so the check does not make
-    the join compute it a second time.  A larger side is returned unchanged
-    and Spark plans a shuffle join for it (split by adaptive execution when
-    skewed).
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(limit + 1).count()
-    return F.broadcast(kept) if n <= limit else kept
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """A Parquet table, or no rows when nothing exists at ``path``; any other fault is an error."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -69,11 +69,11 @@ def cnpj_from_parts(root, branch, check) -> Column:
 def _fold_table() -> tuple[str, str]:
     """Accented Latin letters and the base letter each decomposes to.
 
-    Built from Unicode canonical decomposition over Latin-1 Supplement,
-    Latin Extended-A and Latin Extended-B, so no table is written by hand.
+    Built from Unicode canonical decomposition over all blocks of precomposed
+    Latin letters, so no table is written by hand.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         nfd = unicodedata.normalize("NFD", ch)
         base = "".join(x for x in nfd if not unicodedata.combining(x))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import DEFAULT_BOX, small_side
+from ..config import DEFAULT_BOX
 from ..functions.geo import in_box
 from ..functions.text import digits, is_number_text, norm, strip
 from ..schemas import REGISTRY_COLUMNS
@@ -156,7 +156,7 @@ def gazetteer_answers(requests: DataFrame, gazetteer: DataFrame, box=DEFAULT_BOX
     first = digits(F.get(parts, 0))
     second = norm(F.get(parts, 1))
     structured = req.filter(F.col("q").isNull()).select(
-        "cache_key", norm("city").alias("_gc"), norm("street").alias("_gs"))
+        "cache_key", F.col("city").alias("_gc"), F.col("street").alias("_gs"))
     free = req.filter(F.col("q").isNotNull()).select(
         "cache_key", F.when(F.length(first) == 8, first).alias("_gp"), second.alias("_gc"))
     a1 = structured.join(streets, on=["_gc", "_gs"], how="left").select("cache_key", "_g")
@@ -250,7 +250,7 @@ def apply_points(reg: DataFrame, points: DataFrame, level: str | None, origin: s
     """
     p = points.select("id", F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"))
     # A geocoding batch is small: broadcast it when it is, so the registry is not shuffled.
-    j = reg.join(small_side(p), on="id", how="left")
+    j = reg.join(p, on="id", how="left")
     hit = F.col("_plat").isNotNull() & F.col("_plon").isNotNull()
     ts = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     cols = []

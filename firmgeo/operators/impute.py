@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import cut_lineage, small_side
+from ..config import cut_lineage
 from ..functions.geo import located, pending
 from ..functions.text import digits, nonempty, upper_strip
 from ..schemas import REGISTRY_COLUMNS
@@ -119,7 +119,7 @@ def fill_city_centre(reg: DataFrame, centres: DataFrame, cities=None, as_of=None
     cond = F.coalesce(pending() & _in_cities(cities), F.lit(False))
     eligible = reg.filter(cond)
     rest = reg.filter(~cond)
-    filled = _apply(eligible, small_side(cc), ["cidade"], "cidade", "banco", as_of)
+    filled = _apply(eligible, cc, ["cidade"], "cidade", "banco", as_of)
     return filled.unionByName(rest.select(*REGISTRY_COLUMNS))
 
 

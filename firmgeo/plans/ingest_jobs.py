@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import new_folder
+from ..config import cut_lineage, new_folder
 from ..operators import ingest as IG
 from ..operators import maintenance as M
 from ..sources import landing as LD
@@ -39,8 +39,8 @@ def dedup_establishments(spark: SparkSession, tables_dir: str, release: str | No
                          across_files: str = "first") -> DataFrame:
     est, _, mun, _ = _raw(spark, tables_dir)
     release = release or T.latest_release(est)
-    out = IG.dedup_establishments(est, mun, T.target_cities(spark, tables_dir), release, across_files)
-    return out.select("cnpj", "file_name", "record_no")
+    return IG.dedup_establishments(est, mun, T.target_cities(spark, tables_dir), release, across_files,
+                                   columns=["file_name", "record_no"])
 
 
 def dedup_establishments_last(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,31 +86,32 @@ def apply_release(spark: SparkSession, tables_dir: str, registry: DataFrame, rel
                   keep_coordinates: bool) -> DataFrame:
     """Merge one release into ``registry`` and write the result as a new snapshot."""
     merged = merge_release(spark, tables_dir, registry, release, keep_coordinates)
-    return new_snapshot(merged, f"registry-{release}")
+    return new_snapshot(cut_lineage(merged), f"registry-{release}")
 
 
 def ingest_release(spark: SparkSession, tables_dir: str, release: str | None = None,
-                   keep_coordinates: bool = False) -> DataFrame:
+                   keep_coordinates: bool = False, registry_path: str | None = None,
+                   save_to: str | None = None) -> DataFrame:
     """Load one release into the registry and write the new snapshot (by uf).
 
-    Rows updated and inserted are counted while the snapshot is written.
+    The merge is stored before its rows are counted and laid out by state, so
+    every row is merged and counted once.
     """
     est, comp, mun, act = _raw(spark, tables_dir)
     release = release or T.latest_release(est)
-    reg = T.registry(spark, tables_dir)
+    reg = T.registry(spark, tables_dir, registry_path)
     extract = IG.build_registry(est, comp, mun, act, T.target_cities(spark, tables_dir), release)
-    merged = M.upsert_registry(reg, extract, keep_coordinates, with_change=True)
-    obs = Observation("ingest_release")
-    merged = merged.observe(obs, F.count_if(F.col("_change") == "updated").alias("updated"),
-                            F.count_if(F.col("_change") == "inserted").alias("inserted")).drop("_change")
-    snap = new_snapshot(merged, f"registry-{release}")
-    counts = obs.get
+    merged = cut_lineage(M.upsert_registry(reg, extract, keep_coordinates, with_change=True))
+    counts = merged.agg(F.count_if(F.col("_change") == "updated").alias("updated"),
+                        F.count_if(F.col("_change") == "inserted").alias("inserted")).first()
+    snap = new_snapshot(merged.drop("_change"), f"registry-{release}", save_to)
     log.info("ingest_release %s: updated=%s inserted=%s", release, counts["updated"], counts["inserted"])
     return snap
 
 
 def release_manifest(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
-    return LD.release_manifest(T.read_table(spark, tables_dir, "landing_files"), version)
+    """The archives of one release; an error when it lacks a kind."""
+    return LD.require_complete(LD.release_manifest(T.read_table(spark, tables_dir, "landing_files"), version))
 
 
 def archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, DEFAULT_BOX, cut_lineage, new_folder, work_root
@@ -22,8 +22,8 @@ from ..sources.registry_store import new_snapshot
 log = logging.getLogger(__name__)
 
 
-def _reg(spark, d):
-    return T.registry(spark, d)
+def _reg(spark, d, path=None):
+    return T.registry(spark, d, path)
 
 
 def _cities(spark, d):
@@ -55,11 +55,12 @@ def fill_city_centre(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def impute_cascade(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                   steps=("same_address",)) -> DataFrame:
+                   steps=("same_address",), registry_path: str | None = None,
+                   save_to: str | None = None) -> DataFrame:
     """Backfill, then the chosen fills; the located registry becomes a new snapshot."""
-    out = I.impute_cascade(_reg(spark, tables_dir), T.city_centres(spark, tables_dir),
+    out = I.impute_cascade(_reg(spark, tables_dir, registry_path), T.city_centres(spark, tables_dir),
                            _cities(spark, tables_dir), as_of, steps)
-    return new_snapshot(out, "registry-imputed")
+    return new_snapshot(out, "registry-imputed", save_to)
 
 
 def impute_cascade_all_steps(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -144,9 +145,10 @@ def best_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.best_candidate(T.read_table(spark, tables_dir, "provider_responses"))
 
 
-def _work_cache(spark, tables_dir) -> CacheTable:
+def _work_cache(spark, tables_dir, path=None) -> CacheTable:
+    """The saved cache plus what runs have added at ``path`` (by default a new folder)."""
     return start_cache(spark, T.read_table(spark, tables_dir, "geocode_cache"),
-                       new_folder(spark, "geocode-cache"))
+                       path or new_folder(spark, "geocode-cache"))
 
 
 def resolve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,117 +170,145 @@ def _answer_and_lookup(reqs: DataFrame, cache: CacheTable, gazetteer: DataFrame,
     return G.cache_lookup(reqs, cache.read())
 
 
-RUN_REPORT = "run string, at timestamp, rows_processed long, requests_tried long, rows_resolved long"
+RUN_REPORT = "run string, at timestamp, processed long, requests long, resolved long"
 
 
-def _report(spark: SparkSession, name: str, processed: int, requests: int, resolved: int) -> None:
-    """Log a geocoding run's counts and append them to the run-report table."""
-    log.info("%s: rows processed=%s, requests tried=%s, rows resolved=%s", name, processed, requests,
-             resolved)
-    row = spark.createDataFrame([(name, _dt.datetime.now(), int(processed), int(requests), int(resolved))],
-                                RUN_REPORT)
-    row.write.mode("append").parquet(f"{work_root(spark)}/geocode-runs")
+def _report(spark: SparkSession, name: str, processed: int, requests: int, resolved: int,
+            runs_path: str | None) -> None:
+    """Log a geocoding run's counts and append them to the table of runs."""
+    log.info("%s: processed=%s, requests=%s, resolved=%s", name, processed, requests, resolved)
+    row = spark.createDataFrame([(name, _dt.datetime.now(), processed, requests, resolved)], RUN_REPORT)
+    row.write.mode("append").parquet(runs_path or f"{work_root(spark)}/geocode-runs")
 
 
-def geocode_by_postcode(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                        limit: int = 500) -> DataFrame:
+def _tried(found: DataFrame) -> tuple[int, int, int]:
+    """Items, requests tried and items answered, from a stored ``first_hit`` table."""
+    r = found.agg(F.count(F.lit(1)), F.coalesce(F.sum("attempts"), F.lit(0)), F.count("hit_step")).first()
+    return int(r[0]), int(r[1]), int(r[2])
+
+
+def geocode_by_postcode(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, limit: int | None = 500,
+                        registry_path: str | None = None, save_to: str | None = None,
+                        cache_path: str | None = None, runs_path: str | None = None) -> DataFrame:
     """One gazetteer lookup per unseeded postcode serves all its pending rows."""
     cities = _cities(spark, tables_dir)
     centres = T.city_centres(spark, tables_dir)
     gaz = T.read_table(spark, tables_dir, "gazetteer")
-    reg = I.impute_cascade(_reg(spark, tables_dir), centres, cities, as_of)
+    reg = I.impute_cascade(_reg(spark, tables_dir, registry_path), centres, cities, as_of)
     items = cut_lineage(SM.unseeded_postcodes(reg, cities, None, limit))
     reqs = R.postcode_requests(items, "gazetteer")
-    cache = _work_cache(spark, tables_dir)
+    cache = _work_cache(spark, tables_dir, cache_path)
     found = cut_lineage(G.first_hit(_answer_and_lookup(reqs, cache, gaz)))
     hits = found.filter(F.col("hit_step").isNotNull())
     points = (hits.join(items.select("id", "cidade", "cep"), "id")
               .select("cidade", "cep", "latitude", "longitude"))
-    out = I.propagate_postcode(reg, points, cities, as_of, "gazetteer_cep")
-    out = cut_lineage(out)
-    out = I.fill_neighbourhood_mean(out, cities, as_of)
+    placed = cut_lineage(I.propagate_postcode(reg, points, cities, as_of, "gazetteer_cep"))
+    resolved = reg.filter(pending()).count() - placed.filter(pending()).count()
+    out = I.fill_neighbourhood_mean(placed, cities, as_of)
     out = I.fill_city_centre(out, centres, cities, as_of)
-    obs = Observation("geocode_by_postcode")
-    out = out.observe(obs, F.count_if(F.col("geocoding_origem") == "gazetteer_cep").alias("resolved"))
-    snap = new_snapshot(out, "registry-located")
-    stats = found.agg(F.count(F.lit(1)).alias("n"), F.sum("attempts").alias("a")).first()
-    _report(spark, "geocode_by_postcode", int(stats["n"]), int(stats["a"] or 0), obs.get["resolved"])
-    return snap
+    processed, requests, _ = _tried(found)
+    _report(spark, "geocode_by_postcode", processed, requests, resolved, runs_path)
+    return new_snapshot(out, "registry-located", save_to)
 
 
 def geocode_by_address(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                       sample: str = "sequential", limit: int = 500, batch: int = 100,
-                       max_batches: int = 0, propagate: bool = False) -> DataFrame:
-    """Sample, geocode the address ladders, store hits as exact; repeat until a limit."""
+                       sample: str = "sequential", limit: int | None = 500, batch: int | None = 100,
+                       max_batches: int = 0, propagate: bool = False, registry_path: str | None = None,
+                       save_to: str | None = None, cache_path: str | None = None,
+                       runs_path: str | None = None) -> DataFrame:
+    """Sample, geocode the address ladders, store hits as exact; repeat until a limit.
+
+    Without ``limit`` all pending rows are taken up, without ``batch`` at once.
+    Hits are put into the registry once, at the end; only with ``propagate``,
+    where each batch's points help to place the next, after every batch.
+    """
     cities = _cities(spark, tables_dir)
     centres = T.city_centres(spark, tables_dir)
     gaz = T.read_table(spark, tables_dir, "gazetteer")
     sampler = SM.SAMPLERS[sample]
-    reg = I.impute_cascade(_reg(spark, tables_dir), centres, cities, as_of)
-    cache = _work_cache(spark, tables_dir)
-    attempted = spark.createDataFrame([], "id long")
-    processed = batches = requests_tried = resolved = 0
-    while True:
-        if max_batches and batches >= max_batches:
-            break
-        remaining = limit - processed if limit else batch
-        if remaining <= 0:
+    reg = I.impute_cascade(_reg(spark, tables_dir, registry_path), centres, cities, as_of)
+    cache = _work_cache(spark, tables_dir, cache_path)
+    attempted, points = spark.createDataFrame([], "id long"), None
+    processed = batches = requests = resolved = 0
+    while not (max_batches and batches >= max_batches) and not (limit and processed >= limit):
+        size = min((x for x in (batch, limit and limit - processed) if x), default=0)
+        rows = cut_lineage(sampler(reg, cities, attempted, size))
+        if rows.isEmpty():
             break
-        rows = cut_lineage(sampler(reg, cities, attempted, min(batch, remaining)))
-        n = rows.count()
-        if n == 0:
-            break
-        reqs = cut_lineage(R.address_requests(rows, "gazetteer"))
+        reqs = R.address_requests(rows, "gazetteer")
         found = cut_lineage(G.first_hit(_answer_and_lookup(reqs, cache, gaz)))
-        hits = found.filter(F.col("hit_step").isNotNull())
-        reg = G.apply_points(reg, hits, "exato", "gazetteer", as_of)
+        hits = found.filter(F.col("hit_step").isNotNull()).select("id", "latitude", "longitude")
         if propagate:
+            reg = G.apply_points(reg, hits, "exato", "gazetteer", as_of)
             reg = I.fill_postcode_mean(reg, cities, as_of)
-            reg = I.fill_neighbourhood_mean(reg, cities, as_of)
-        reg = cut_lineage(reg)
+            reg = cut_lineage(I.fill_neighbourhood_mean(reg, cities, as_of))
+        else:
+            points = hits if points is None else points.unionByName(hits)
         attempted = cut_lineage(attempted.unionByName(rows.select("id")))
-        stats = found.agg(F.sum("attempts").alias("a"), F.count("hit_step").alias("h")).first()
-        requests_tried += int(stats["a"] or 0)
-        resolved += int(stats["h"] or 0)
-        processed += n
+        counts = _tried(found)
+        processed, requests, resolved = processed + rows.count(), requests + counts[1], resolved + counts[2]
         batches += 1
-    _report(spark, "geocode_by_address", processed, requests_tried, resolved)
-    return new_snapshot(reg, "registry-located")
+    if points is not None:
+        reg = G.apply_points(reg, points, "exato", "gazetteer", as_of)
+    _report(spark, "geocode_by_address", processed, requests, resolved, runs_path)
+    return new_snapshot(reg, "registry-located", save_to)
 
 
-def geocode_single_line(spark: SparkSession, tables_dir: str, limit: int = 1000) -> DataFrame:
+def geocode_single_line(spark: SparkSession, tables_dir: str, limit: int | None = 1000,
+                        registry_path: str | None = None, cache_path: str | None = None,
+                        runs_path: str | None = None) -> DataFrame:
     """Geocode the first pending rows by one-line address; coordinates only."""
-    reg = _reg(spark, tables_dir)
+    reg = _reg(spark, tables_dir, registry_path)
     cities = _cities(spark, tables_dir)
     rows = SM.pending_rows(reg, cities, limit)
     reqs = R.single_line_requests(rows).select(
         "id", F.lit(1).alias("step"), "cache_key", "q",
         *[F.lit(None).cast("string").alias(c) for c in ("street", "city")])
-    cache = _work_cache(spark, tables_dir)
-    look = _answer_and_lookup(reqs, cache, T.read_table(spark, tables_dir, "gazetteer"),
-                              region_test=False)
+    cache = _work_cache(spark, tables_dir, cache_path)
+    look = cut_lineage(_answer_and_lookup(reqs, cache, T.read_table(spark, tables_dir, "gazetteer"),
+                                          region_test=False))
     hits = look.filter(F.col("status") == "hit").select("id", "latitude", "longitude")
+    n = look.count()
+    _report(spark, "geocode_single_line", n, n, hits.count(), runs_path)
     return G.apply_points(reg, hits, None, None, None, coordinates_only=True)
 
 
 def locate_from_responses(spark: SparkSession, tables_dir: str, provider: str = "nominatim",
-                          as_of=DEFAULT_AS_OF) -> DataFrame:
+                          as_of=DEFAULT_AS_OF, registry_path: str | None = None,
+                          runs_path: str | None = None) -> DataFrame:
     """Locate pending rows from the latest recorded answer of each request."""
-    reg = _reg(spark, tables_dir)
-    reqs = R.address_requests(_pending_of_cities(spark, tables_dir), provider)
+    reg = _reg(spark, tables_dir, registry_path)
+    rows = reg.filter(pending() & F.col("cidade").isin(_cities(spark, tables_dir)))
+    reqs = R.address_requests(rows, provider)
     resp = T.read_table(spark, tables_dir, "provider_responses").filter(F.col("provider") == provider)
     latest = (resp.groupBy("request_key")
               .agg(F.max_by(F.struct(*resp.columns), F.struct("received_at", "response_id")).alias("_r"))
               .select("_r.*"))
     ans = G.best_candidate(latest).filter(F.col("status") == "hit").select(
         F.col("request_key").alias("cache_key"), "latitude", "longitude")
-    look = reqs.join(ans, "cache_key", "inner")
-    best = (look.groupBy("id")
-            .agg(F.min_by(F.struct("latitude", "longitude"), F.col("step")).alias("_p"))
-            .select("id", "_p.latitude", "_p.longitude"))
+    look = reqs.join(ans, "cache_key", "left")
+    hit = F.col("latitude").isNotNull()
+    found = (look.groupBy("id")
+             .agg(F.min_by(F.struct("latitude", "longitude"), F.when(hit, F.col("step"))).alias("_p"),
+                  F.min(F.when(hit, F.col("step"))).alias("hit_step"),
+                  F.collect_set("step").alias("_steps")))
+    tried = F.size(F.filter("_steps", lambda s: F.col("hit_step").isNull() | (s <= F.col("hit_step"))))
+    found = cut_lineage(found.select("id", "_p.latitude", "_p.longitude", "hit_step", tried.alias("attempts")))
+    _report(spark, "locate_from_responses", *_tried(found), runs_path)
+    best = found.filter(F.col("hit_step").isNotNull()).select("id", "latitude", "longitude")
     return G.apply_points(reg, best, "exato", provider, as_of)
 
 
+def geocode_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every kind of geocoding over all that is pending and read its counts from the table of runs."""
+    runs = new_folder(spark, "geocode-runs")
+    geocode_by_address(spark, tables_dir, limit=None, batch=None, runs_path=runs)
+    geocode_by_postcode(spark, tables_dir, limit=None, runs_path=runs)
+    geocode_single_line(spark, tables_dir, limit=None, runs_path=runs)
+    locate_from_responses(spark, tables_dir, runs_path=runs)
+    return spark.read.schema(RUN_REPORT).parquet(runs).select("run", "processed", "requests", "resolved")
+
+
 def refine_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-geocode unlocated or stacked points for display; nothing is stored."""
     cities = _cities(spark, tables_dir)

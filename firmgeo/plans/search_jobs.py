@@ -53,13 +53,13 @@ def _requests(spark, tables_dir):
     return T.read_table(spark, tables_dir, "search_requests")
 
 
-def search_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.search_companies(T.registry(spark, tables_dir), _requests(spark, tables_dir),
+def search_companies(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
+    return S.search_companies(T.registry(spark, tables_dir, registry_path), _requests(spark, tables_dir),
                               T.city_centres(spark, tables_dir))
 
 
-def radius_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def radius_join(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
     req = S.normalize_requests(_requests(spark, tables_dir), T.city_centres(spark, tables_dir),
                                S.DEFAULT_KM, S.DEFAULT_RADIUS_LIMIT)
     req = req.filter(req["_clat"].isNotNull() & req["_clon"].isNotNull())
-    return S.radius_join(T.registry(spark, tables_dir), req)
+    return S.radius_join(T.registry(spark, tables_dir, registry_path), req)

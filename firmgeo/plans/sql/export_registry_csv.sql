@@ -1,7 +1,4 @@
--- The 15 extract columns as read back from the exported CSV (an empty field reads as NULL).
-SELECT nullif(cnpj, '') AS cnpj, nullif(razao_social, '') AS razao_social, nullif(nome_fantasia, '') AS nome_fantasia,
-       nullif(cnae_principal, '') AS cnae_principal, nullif(descricao_cnae, '') AS descricao_cnae,
-       nullif(cidade, '') AS cidade, nullif(uf, '') AS uf, nullif(bairro, '') AS bairro,
-       nullif(logradouro, '') AS logradouro, nullif(numero, '') AS numero, nullif(cep, '') AS cep,
-       nullif(telefone, '') AS telefone, nullif(email, '') AS email, latitude, longitude
+-- The 15 extract columns as read back from the exported CSV; NULL and '' both survive.
+SELECT cnpj, razao_social, nome_fantasia, cnae_principal, descricao_cnae, cidade, uf, bairro,
+       logradouro, numero, cep, telefone, email, latitude, longitude
 FROM registry

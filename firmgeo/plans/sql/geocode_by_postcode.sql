@@ -87,7 +87,7 @@ answered AS (
   LEFT JOIN (
     SELECT 's' AS t, gc, gs, CAST(NULL AS VARCHAR) AS gp, glat, glon FROM streets
     UNION ALL SELECT 'c', gc, NULL, gp, glat, glon FROM ceps) g
-    ON (k.q IS NULL AND g.t = 's' AND g.gc = regexp_replace(upper(regexp_replace(coalesce(k.city, ''), '^\s+|\s+$', '', 'g')), '\s+', ' ', 'g') AND g.gs = regexp_replace(upper(regexp_replace(coalesce(k.street, ''), '^\s+|\s+$', '', 'g')), '\s+', ' ', 'g'))
+    ON (k.q IS NULL AND g.t = 's' AND g.gc = k.city AND g.gs = k.street)
     OR (k.q IS NOT NULL AND g.t = 'c' AND length(regexp_replace(split_part(k.q, ',', 1), '[^0-9]', '', 'g')) = 8
         AND g.gp = regexp_replace(split_part(k.q, ',', 1), '[^0-9]', '', 'g')
         AND g.gc = regexp_replace(upper(regexp_replace(coalesce(split_part(k.q, ',', 2), ''), '^\s+|\s+$', '', 'g')), '\s+', ' ', 'g'))),

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import read_if_present
 from ..schemas import GEOCODE_CACHE
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -117,16 +118,10 @@ class CacheTable:
         self.base = base
 
     def _batches(self) -> DataFrame:
-        try:
-            df = (self.spark.read.schema(GEOCODE_CACHE).option("recursiveFileLookup", "true")
-                  .parquet(self.path))
-            df.limit(1).collect()
-            return df
-        except Exception:
-            return self.spark.createDataFrame([], GEOCODE_CACHE)
+        return read_if_present(self.spark, self.path, GEOCODE_CACHE, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
-        """All entries; a missing or unreadable table is an empty cache."""
+        """All entries; a missing table is an empty cache."""
         batches = self._batches()
         if self.base is None:
             return batches

@@ -13,16 +13,15 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write the 15 extract columns sorted by cnpj (NULL last) as UTF-8 CSV.
 
     Header, comma separator and double-quote quoting; gzip when ``path``
-    ends in '.gz'.  NULL and '' are both written as an empty field, as a
-    spreadsheet sees them.  Returns the rows as written, read back from the
-    files (so an empty field reads as NULL).
+    ends in '.gz'.  '' is written as "" and NULL as nothing, so both survive.
+    Returns the rows as written, read back from the files.
     """
     gz = path.endswith(".gz")
     out = df.select(*EXTRACT_COLUMNS).orderBy(F.col("cnpj").asc_nulls_last())
     (out.write.mode("errorifexists")
      .option("header", True).option("sep", ",").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", "").option("emptyValue", "")
+     .option("nullValue", "").option("emptyValue", '""')
      .option("encoding", "UTF-8").option("compression", "gzip" if gz else "none")
      .csv(path))
     back = (df.sparkSession.read.schema(EXTRACT).option("header", True).option("escape", '"')

@@ -1,8 +1,8 @@
 """The stored registry: typed Parquet snapshots partitioned by state.
 
-Each load or locate run writes a new snapshot folder and only then switches
-readers to it, so the previous snapshot stays readable until the write has
-succeeded.  Rows are range-partitioned on (uf, cidade, latitude, id) before
+Each load or locate run writes a new snapshot folder; the one it read stays as
+it was.  Jobs take the folder of the snapshot to start from (``registry_path``)
+and of the one to write (``save_to``).  Rows are range-partitioned on (uf, cidade, latitude, id) before
 the write: every task writes a contiguous slice, so files per state stay few
 even when one state holds a third of the rows, the id splits the long run of
 unlocated rows of a big city, and min/max statistics on city and latitude let
@@ -36,10 +36,14 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REGISTRY).parquet(path).select(*REGISTRY_COLUMNS)
 
 
-def new_snapshot(df: DataFrame, name: str = "registry") -> DataFrame:
-    """Write ``df`` as a fresh snapshot in the work folder and read it back."""
+def new_snapshot(df: DataFrame, name: str = "registry", path: str | None = None) -> DataFrame:
+    """Write ``df`` as a fresh snapshot and read it back.
+
+    It goes to ``path``, where later jobs can continue from it, or to a new
+    folder of the work folder.
+    """
     spark = df.sparkSession
-    path = new_folder(spark, name)
+    path = path or new_folder(spark, name)
     write_registry(df, path)
     return read_registry(spark, path)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import table_path
 from ..schemas import TABLE_SCHEMAS
+from .registry_store import read_registry
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,31 +32,18 @@ def read_table_or_empty(spark: SparkSession, tables_dir: str, name: str) -> Data
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
-def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "registry")
+def registry(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The snapshot at ``path``, or the registry among the tables."""
+    return read_registry(spark, path) if path else read_table(spark, tables_dir, "registry")
 
 
 def city_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "city_centres")
 
 
-_CENTRES: dict[tuple[str, str], list] = {}
-
-
-def centre_rows(spark: SparkSession, tables_dir: str, max_rows: int = 10_000) -> list:
-    """The city-centre dimension as parameter rows, in file order.
-
-    The table is a short list of target cities; it is read whole only after
-    checking that it stays under ``max_rows``, and once per session and folder.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    if key not in _CENTRES:
-        df = city_centres(spark, tables_dir).coalesce(1)
-        rows = df.limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ValueError("city_centres is too large to be a parameter list")
-        _CENTRES[key] = rows
-    return _CENTRES[key]
+def centre_rows(spark: SparkSession, tables_dir: str) -> list:
+    """The short list of target cities as parameter rows, in file order."""
+    return city_centres(spark, tables_dir).coalesce(1).collect()
 
 
 def target_cities(spark: SparkSession, tables_dir: str) -> list[str]:

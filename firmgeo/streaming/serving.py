@@ -20,7 +20,7 @@ from ..operators import search as S
 from ..operators import views as V
 from ..schemas import PROVIDER_RESPONSES, SEARCH_REQUESTS
 from ..sources import tables as TB
-from ..sources.cache import answer_value
+from ..sources.cache import CacheTable, answer_value
 from .logs import append_epoch, read_log, stream_table
 
 KPI = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("total", T.LongType()),
@@ -90,12 +90,15 @@ def _answer_state(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def cache_from_responses_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                                files_per_batch: int = 1, compact_every: int = 10) -> DataFrame:
+                                files_per_batch: int = 1, compact_every: int = 10,
+                                cache_path: str | None = None) -> DataFrame:
     """Classify streamed provider answers and keep the latest per request as the cache.
 
     Every ``compact_every`` micro-batches the answer log is folded into a
     keyed snapshot (one row per request key), so reading the cache never
-    scans more than one snapshot and the answers logged since.
+    scans more than one snapshot and the answers logged since.  With
+    ``cache_path`` the entries also go to the cache table there, for lookups
+    by other jobs.
     """
     state_dir = state_dir or new_folder(spark, "answers-stream")
     answers = f"{state_dir}/answers"
@@ -110,7 +113,10 @@ def cache_from_responses_stream(spark: SparkSession, tables_dir: str, state_dir:
             append_epoch(state, f"{state_dir}/compacted", epoch)
 
     _run(stream, state_dir, batch)
-    return cache_entries(_answer_state(spark, state_dir))
+    entries = cache_entries(_answer_state(spark, state_dir))
+    if cache_path:
+        CacheTable(spark, cache_path).append(entries)
+    return entries
 
 
 def cache_entries(answers: DataFrame) -> DataFrame:

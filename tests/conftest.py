@@ -22,12 +22,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="firmgeo-tests", shuffle_partitions=8)
+    s = build_session("local[4]", app_name="firmgeo-tests", shuffle_partitions=8,
+                      shared_folder=tempfile.mkdtemp(prefix="firmgeo-tests-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="firmgeo-tests-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
     yield s
     s.stop()
 
