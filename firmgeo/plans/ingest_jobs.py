@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import cut_lineage, new_folder
+from ..operators import companies as CO
 from ..operators import ingest as IG
 from ..operators import maintenance as M
 from ..sources import landing as LD
@@ -48,6 +49,12 @@ def dedup_establishments_last(spark: SparkSession, tables_dir: str) -> DataFrame
     return dedup_establishments(spark, tables_dir, across_files="last")
 
 
+def company_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every establishment's periods of unchanged status, activity and place over all releases."""
+    est = T.read_table(spark, tables_dir, "establishment_records")
+    return CO.company_history(est, _releases(est))
+
+
 def raw_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     est, comp, _, _ = _raw(spark, tables_dir)
     return IG.raw_record_audit(est, comp)

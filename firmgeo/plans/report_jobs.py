@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import new_folder
+from ..operators import companies as CO
 from ..operators import reports as RP
 from ..operators import search as S
 from ..operators import spatial as SP
@@ -21,6 +22,11 @@ def _reg(spark, d):
 # ------------------------------------------------------------------ registry reports
 
 
+def contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that share a root, e-mail or phone, so that each contact is approached once."""
+    return CO.contact_groups(_reg(spark, tables_dir))
+
+
 def activity_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.activity_catalog(_reg(spark, tables_dir))
 
