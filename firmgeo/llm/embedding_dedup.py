@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmgeo.config import cut_lineage, table_path
-from firmgeo.llm.components import connected_components
+from firmgeo.operators.graph import connected_components
 
 COSINE = 0.9
 # Rows that show common vectors, and how many of them make a centre.

@@ -146,10 +146,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as whole documents: each appears as often as the mix reaches its beginning."""
     copies = mix_sources(docs, **options).where("copies > 0")
-    copies = copies.groupBy(F.col("doc_id").alias("_doc"), "_text").agg(F.max("copies").alias("_copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
-    found = docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return found.select(*[docs[c] for c in docs.columns])
+    copies = copies.groupBy("doc_id", "_text").agg(F.max("copies").cast("int").alias("copies"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c._text"))
+    found = docs.alias("d").join(copies.alias("c"), same)
+    return found.select(F.struct("d.*").alias("row"), F.explode(F.sequence(F.lit(1), "c.copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

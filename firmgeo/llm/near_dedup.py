@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from firmgeo.config import cut_lineage, table_path
 from firmgeo.llm.byte_words import blocks, mix, word_hashes
-from firmgeo.llm.components import connected_components
+from firmgeo.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

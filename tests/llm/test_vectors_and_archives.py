@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from firmgeo.llm import embedding_dedup, topk_search, warc
-from firmgeo.llm.components import connected_components
+from firmgeo.operators.graph import connected_components
 
 SCHEMA = "vec_id long, embedding array<float>, label int, vector int, n int"
 
