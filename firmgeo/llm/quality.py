@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmgeo.config import table_path
+from firmgeo.config import cut_lineage, table_path
 from firmgeo.llm.byte_words import blocks, joined, piece_hashes, word_ranges
 
 # Bounds of what is fitted on; scoring always covers all documents.
@@ -37,6 +37,10 @@ _BUCKETS = len(_QUANTILES) + 1
 _LOW, _HIGH = -8.0, 3.0
 # A feature takes part if this many training documents have it and the classes differ in it by more than chance allows.
 _LEAST_DOCUMENTS = 4
+# Deviations between the labelled classes from which a word is looked at in the first place.  One that more than a
+# tenth of the documents have is a stop word unless its documents' share of good ones is clearly another.
+SCREEN = 3.0
+STOP_SHARE, STOP_DIFFERENCE = 0.1, 0.15
 # Bytes of a word's beginning that count as a feature of their own, so that inflected forms share what is learned.
 _BEGINNINGS = (4, 5, 6)
 
@@ -168,16 +172,16 @@ def _calibrate(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
     return weights
 
 
-def co_train(texts: list[bytes], names: pd.DataFrame, label: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Learn from documents labelled 1 (good) or 0, and from others, marked -1."""
-    numbers = np.concatenate([page_numbers(own) for _, own in blocks(texts)])
+def co_train(said: View, numbers: np.ndarray, names: pd.DataFrame, label: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
+    """Learn from documents labelled 1 (good) or 0, and from others, marked -1.
+
+    ``said`` has their words, ``numbers`` their ``page_numbers``, ``names`` source and language.
+    """
     edges = np.quantile(numbers, _QUANTILES, axis=0).T
-    parts = [(first, word_view(own)) for first, own in blocks(texts)]
-    said = View(np.concatenate([v.owner + k for k, v in parts]), np.concatenate([v.feature for _, v in parts]), len(texts))
     views = [(said, 1 << WORD_BITS), (page_view(numbers, names, edges), numbers.shape[1] * _BUCKETS + _NAMES)]
     labelled = np.flatnonzero(label >= 0)
     held_out, own = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    known = [np.full(len(texts), -1.0), np.full(len(texts), -1.0)]
+    known = [np.full(len(label), -1.0), np.full(len(label), -1.0)]
     for k in known:
         k[own] = label[own]
     for turn in range(rounds):
@@ -217,10 +221,45 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, labelled_rows: int =
     chosen = marks.orderBy(order, "doc_id").limit(labelled_rows)
     others = docs.select("doc_id").where("doc_id is not null").join(marks, "doc_id", "left_anti").orderBy(order, "doc_id").limit(pool_rows)
     wanted = chosen.unionByName(others.withColumn("label", F.lit(-1)))
-    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(wanted), "doc_id").orderBy(order, "doc_id").toPandas()
-    if not (rows["label"] >= 0).any():
+    rows = cut_lineage(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(wanted), "doc_id"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, good = np.zeros(1 << WORD_BITS, np.int64), np.zeros(1 << WORD_BITS, np.int64)
+        for batch in batches:
+            label = batch["label"].to_numpy()
+            for first, own in blocks(_texts(batch["text"])):
+                view = word_view(own)
+                total += np.bincount(view.feature, minlength=len(total))
+                good += np.bincount(view.feature[label[first + view.owner] == 1], minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pd.DataFrame({"feature": some, "n": total[some], "good": good[some]})
+
+    # Only words, stop words aside, in which the labelled classes seem to differ leave the tasks; the models decide on them later.
+    counts = rows.where("label >= 0").mapInPandas(count, "feature long, n long, good long")
+    counts = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toPandas()
+    n_good, n = rows.where("label >= 0").agg(F.sum("label"), F.count("*")).first()
+    if not n:
         raise ValueError("no labelled document to learn from")
-    return co_train(_texts(rows["text"]), rows[["source", "lang"]], rows["label"].to_numpy())
+    spread = np.sqrt(np.maximum(counts["n"] * n_good / n * (1 - n_good / n), 1e-9))
+    stop = (counts["n"] > STOP_SHARE * n) & ((counts["good"] / counts["n"] - n_good / n).abs() < STOP_DIFFERENCE)
+    hint = (counts["n"] >= _LEAST_DOCUMENTS) & ~stop & ((counts["good"] - counts["n"] * n_good / n).abs() >= SCREEN * spread)
+    telling = np.zeros(1 << WORD_BITS, bool)
+    telling[counts.loc[hint, "feature"].to_numpy(np.int64)] = True
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, own in blocks(_texts(batch["text"])):
+                view = word_view(own)
+                used = telling[view.feature]
+                words = np.split(view.feature[used], np.searchsorted(view.owner[used], np.arange(1, len(own))))
+                rest = batch.iloc[first : first + len(own)][["doc_id", "label", "source", "lang"]]
+                yield rest.assign(words=words, page=list(page_numbers(own)))
+
+    schema = "doc_id long, label int, source string, lang string, words array<int>, page array<double>"
+    seen = rows.mapInPandas(describe, schema).toPandas().sort_values("doc_id", ignore_index=True)
+    lengths = seen["words"].map(len).to_numpy()
+    said = View(np.repeat(np.arange(len(seen)), lengths), np.concatenate(seen["words"].to_list()).astype(np.int64), len(seen))
+    return co_train(said, np.stack(seen["page"].to_list()), seen[["source", "lang"]], seen["label"].to_numpy())
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
