@@ -9,6 +9,10 @@ from ..functions.text import col_
 from ..schemas import EXTRACT, EXTRACT_COLUMNS
 
 
+# Stands for a quoted empty field while a file is read; plain reading takes it for a missing one.
+_EMPTY = "\x01"
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write the 15 extract columns sorted by cnpj (NULL last) as UTF-8 CSV.
 
@@ -26,8 +30,10 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
      .csv(path))
     back = (df.sparkSession.read.schema(EXTRACT).option("header", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", "").option("emptyValue", _EMPTY)
             .option("multiLine", True).csv(path))
+    back = back.withColumns({f.name: F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name))
+                             for f in EXTRACT.fields if f.dataType.typeName() == "string"})
     return back.orderBy(F.col("cnpj").asc_nulls_last())
 
 
