@@ -23,7 +23,7 @@ from firmgeo.llm.byte_words import blocks, joined, piece_hashes
 from firmgeo.llm.suffix_order import common_prefixes, suffix_order
 
 REPEAT_BYTES = 100
-GRAM_BYTES = 32
+GRAM_BYTES = 24
 # Bytes of text whose suffixes are sorted together.
 _SORT_BYTES = 1_000_000
 
@@ -86,12 +86,16 @@ def _spans(doc: np.ndarray, place: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[first], "begin": place[first], "end": place[last] + REPEAT_BYTES})
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, begin, end`` of byte ranges that earlier places repeat; ranges of one document may overlap.
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same document.
     """
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    texts = _texts(docs)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,18 +104,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 text, first, count, gram = anchors(own)
                 yield pd.DataFrame({"gram": gram.view(np.int64), "doc_id": ids[k + text], "place": first * 128 + count})
 
-    found = texts.mapInPandas(find, "gram long, doc_id long, place long")
+    found = texts.where("doc_id is not null").mapInPandas(find, "gram long, doc_id long, place long")
     again = found.withColumn("_n", F.count("*").over(Window.partitionBy("gram"))).where("_n > 1")
     by_doc = again.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place")).alias("_at"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text, grams, places in batch.itertuples(index=False):
+            held, size = [], 0
+            for doc, text, grams, places in batch[batch["gram"].notna()].itertuples(index=False):
                 data, first, count = text.encode(), places // 128, places % 128
                 pieces = [data[a : a + n + REPEAT_BYTES - 1] for a, n in zip(first.tolist(), count.tolist(), strict=True)]
-                yield pd.DataFrame({"gram": grams, "doc_id": doc, "begin": first, "count": count, "piece": pieces})
-
-    joined_texts = texts.join(by_doc, "doc_id").select("doc_id", "text", "_at.gram", "_at.place")
+                held.append((grams, np.full(len(grams), doc), first, count, np.array(pieces, object)))
+                size += len(pieces)
+                if size > 10_000:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held, strict=True)), strict=True)))
+                    held, size = [], 0
+            if held:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held, strict=True)), strict=True)))
+
+    names = ["gram", "doc_id", "begin", "count", "piece"]
+    # An outer join, as in ``remove_repeats``: both then read one and the same shuffle of the texts.
+    joined_texts = texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "_at.gram", "_at.place")
     pieces = joined_texts.mapInPandas(cut, "gram long, doc_id long, begin long, count long, piece binary")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,8 +168,7 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
     nothing and cost others nothing.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.join(spans, "doc_id", "left").select("doc_id", "text", "_spans.begin", "_spans.end")
+    rows = _texts(docs).join(spans, "doc_id", "left").select("doc_id", "text", "_spans.begin", "_spans.end")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
