@@ -65,9 +65,7 @@ def test_csv_export_round_trip_gzip(spark, sf001):
     with gzip.open(parts[0], "rt", encoding="utf-8") as fh:
         assert fh.readline().strip().startswith("cnpj,razao_social")
     cols = back.columns
-    blanks_as_null = reg.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
-                                  for c, t in reg.select(*cols).dtypes])
-    assert rows(back.toPandas(), cols) == rows(blanks_as_null.toPandas(), cols)
+    assert rows(back.toPandas(), cols) == rows(reg.select(*cols).toPandas(), cols)
 
 
 def test_excel_export_files(spark, sf001):
