@@ -40,7 +40,7 @@ _LEAST_DOCUMENTS = 4
 # Deviations between the labelled classes from which a word is looked at in the first place.  One that more than a
 # tenth of the documents have is a stop word unless its documents' share of good ones is clearly another.
 SCREEN = 3.0
-STOP_SHARE, STOP_DIFFERENCE = 0.1, 0.15
+STOP_SHARE, STOP_DIFFERENCE = 0.1, 0.3
 # Bytes of a word's beginning that count as a feature of their own, so that inflected forms share what is learned.
 _BEGINNINGS = (4, 5, 6)
 
@@ -259,7 +259,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, labelled_rows: int =
     seen = rows.mapInPandas(describe, schema).toPandas().sort_values("doc_id", ignore_index=True)
     lengths = seen["words"].map(len).to_numpy()
     said = View(np.repeat(np.arange(len(seen)), lengths), np.concatenate(seen["words"].to_list()).astype(np.int64), len(seen))
-    return co_train(said, np.stack(seen["page"].to_list()), seen[["source", "lang"]], seen["label"].to_numpy())
+    numbers, names, label = np.stack(seen["page"].to_list()), seen[["source", "lang"]].copy(), seen["label"].to_numpy().copy()
+    del seen, counts  # the driver needs the room for fitting
+    return co_train(said, numbers, names, label)
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
