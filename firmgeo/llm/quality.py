@@ -55,7 +55,7 @@ class View:
 
     def take(self, rows: np.ndarray) -> View:
         """The documents with these row numbers, in this order; a row may occur once."""
-        place = np.full(self.size, -1)
+        place = np.full(self.size, -1, np.int32)
         place[rows] = np.arange(len(rows))
         kept = place[self.owner] >= 0
         return View(place[self.owner[kept]], self.feature[kept], len(rows))
@@ -121,7 +121,7 @@ def fit(view: View, good: np.ndarray, width: int, penalty: float = 0.3, steps: i
     common = with_feature >= _LEAST_DOCUMENTS
     # The largest of so many differences would stay below this many deviations if all were chance.
     used = common & (np.abs(good_with - with_feature * rate) >= spread * np.sqrt(2 * np.log(max(common.sum(), 2))))
-    number = np.cumsum(used) - 1
+    number = (np.cumsum(used) - 1).astype(np.int32)
     kept = used[view.feature]
     owner, feature, m = view.owner[kept], number[view.feature[kept]], int(used.sum())
     # Accelerated gradient steps; a feature's step is safe if it divides by the features of all documents that have it.
@@ -258,7 +258,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, labelled_rows: int =
     schema = "doc_id long, label int, source string, lang string, words array<int>, page array<double>"
     seen = rows.mapInPandas(describe, schema).toPandas().sort_values("doc_id", ignore_index=True)
     lengths = seen["words"].map(len).to_numpy()
-    said = View(np.repeat(np.arange(len(seen)), lengths), np.concatenate(seen["words"].to_list()).astype(np.int64), len(seen))
+    owner = np.repeat(np.arange(len(seen), dtype=np.int32), lengths)
+    said = View(owner, np.concatenate(seen["words"].to_list()).astype(np.int32), len(seen))
     numbers, names, label = np.stack(seen["page"].to_list()), seen[["source", "lang"]].copy(), seen["label"].to_numpy().copy()
     del seen, counts  # the driver needs the room for fitting
     return co_train(said, numbers, names, label)
