@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmgeo.config import cut_lineage, table_path
+from firmgeo.config import cut_lineage, new_folder, table_path
 from firmgeo.llm.byte_words import blocks, mix, word_hashes
 from firmgeo.operators.graph import connected_components
 
@@ -29,6 +29,9 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 share a band with probability 1 - (1 - 0.8**5)**20 = 0.9996.
 BANDS = 20
 BAND_ROWS = 5
+# Members of a band that are compared at once, and partners of each that are tried before all others.
+BLOCK_ROWS = 1024
+FIRST_PARTNERS = 8
 
 _PLACE = np.uint64(44)
 _UNIT = (np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
@@ -124,22 +127,28 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, more, bands`` of every text; equal words in equal order give equal digests."""
+    """``doc_id, digest, more, bands, brief`` of every text; equal words in equal order give equal digests.
+
+    ``brief`` has one byte per coordinate of the sketch.
+    """
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, texts in blocks(_as_words(batch["text"].tolist())):
                 owner, unit, digest = shingle_units(texts)
                 wordless = np.bincount(owner, minlength=len(texts)) == 0
-                bands = band_keys(lowest_darts(owner, unit, len(texts), BANDS * BAND_ROWS))
+                sketch = lowest_darts(owner, unit, len(texts), BANDS * BAND_ROWS)
+                bands = band_keys(sketch)
+                brief = (mix(sketch.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
                 more = mix(bands[:, 0].view(np.uint64) + digest).view(np.int64)
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[first : first + len(texts)].to_numpy(), "digest": digest.view(np.int64), "more": more,
                     "bands": [None if w else b for w, b in zip(wordless.tolist(), bands, strict=True)],
+                    "brief": [b.tobytes() for b in brief],
                 })
 
     found = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    return found.mapInPandas(work, "doc_id long, digest long, more long, bands array<long>")
+    return found.mapInPandas(work, "doc_id long, digest long, more long, bands array<long>, brief binary")
 
 
 def similar_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -168,11 +177,12 @@ def similar_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 
 def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs to compare: each document with two of those in each of its bands.
+    """Pairs to compare first: each document with two of those in each of its bands.
 
     A band's two are the ends of one random order of all documents.  Bands of
     up to three documents are thus compared completely, and a large group of
-    copies meets around the same few documents instead of pairwise.
+    copies meets around the same few documents instead of pairwise.  What this
+    leaves apart in larger bands is for ``open_pairs``.
     """
     rows = sketched.select("doc_id", F.explode("bands").alias("band"))
     ranked = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")
@@ -181,6 +191,60 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
+def open_pairs(sketched: DataFrame, classes: DataFrame, similarity: float, most: int | None = None) -> DataFrame:
+    """Pairs ``a, b`` that share a band but no class yet, and whose sketches don't rule out this similarity.
+
+    ``most`` keeps only the likeliest partners of each document.  The largest
+    class of a band is never compared with itself, so a group of copies that
+    has come together costs one comparison per member and outsider.
+    """
+    classed = sketched.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rows = classed.select("doc_id", "component", F.explode("bands").alias("band"))
+    parts = rows.groupBy("band", "component").agg(F.count("*").alias("n"))
+    bands = parts.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("_main"), F.count("*").alias("parts"))
+    blocks_of = lambda n: F.ceil(n / BLOCK_ROWS).cast("int")
+    bands = bands.where("n > 3 and parts > 1").select("band", F.col("_main.component").alias("main"), blocks_of(F.col("n")).alias("across"),
+                                                     blocks_of(F.col("n") - F.col("_main.n")).alias("down"))
+    rows = cut_lineage(rows.join(bands, "band").join(sketched.select("doc_id", "brief"), "doc_id"))
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int").alias(n)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)).alias(n)
+    columns = ["band", "doc_id", "component", "brief"]
+    asking = rows.where("component <> main").select(*columns, F.lit(True).alias("asks"), own("down"), every("across"))
+    asked = rows.select(*columns, F.lit(False).alias("asks"), every("down"), own("across"))
+    # Five deviations below: of a million pairs this similar, about one agrees less often.
+    size = BANDS * BAND_ROWS
+    least = size * similarity - 5 * math.sqrt(size * similarity * (1 - similarity))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        one, other = block[block["asks"]], block[~block["asks"]]
+        left, right = (np.frombuffer(b"".join(x["brief"]), np.uint8).reshape(len(x), size).T for x in (one, other))
+        equal = np.zeros((len(one), len(other)), np.uint8)
+        for x, y in zip(left, right, strict=True):
+            equal += x[:, None] == y
+        found = (equal >= least) & (one["component"].to_numpy()[:, None] != other["component"].to_numpy())
+        if most is not None and most < len(other):
+            best = np.argpartition(-np.where(found, equal, 0).astype(np.int16), most - 1, axis=1)[:, :most]
+            chosen = np.zeros_like(found)
+            np.put_along_axis(chosen, best, True, axis=1)
+            found &= chosen
+        i, j = np.nonzero(found)
+        a, b = one["doc_id"].to_numpy()[i], other["doc_id"].to_numpy()[j]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return asking.unionByName(asked).groupBy("band", "down", "across").applyInPandas(compare, "a long, b long").distinct()
+
+
+def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose texts are similar."""
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = cut_lineage(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").where("text is not null"))
+    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+    # Files, because a checkpoint keeps the estimated size, which multiplies with every join until planning stalls.
+    path = new_folder(docs.sparkSession, "links")
+    similar_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), similarity).write.parquet(path)
+    return docs.sparkSession.read.schema("a long, b long").parquet(path)
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id, class_id, kept``.
 
@@ -192,14 +256,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     taken as one document.
     """
     sketched = cut_lineage(sketches(docs))
-    same = sketched.groupBy("digest", "more").agg(F.min(F.struct("doc_id", "bands")).alias("_first"))
+    same = sketched.groupBy("digest", "more").agg(F.min(F.struct("doc_id", "bands", "brief")).alias("_first"))
     distinct = cut_lineage(same.select("digest", "more", "_first.*"))
-    pairs = cut_lineage(candidate_pairs(distinct.where("bands is not null")))
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = cut_lineage(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").where("text is not null"))
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    links = similar_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), similarity)
-    classes = connected_components(links).withColumnRenamed("node", "first")
+    worded = distinct.where("bands is not null")
+    links = _links(docs, cut_lineage(candidate_pairs(worded)), similarity)
+    classes = connected_components(links)
+    # The likeliest partners bring most of a class together; then whatever is still apart is compared.
+    for most in (FIRST_PARTNERS, None):
+        pairs = cut_lineage(open_pairs(worded, classes, similarity, most))
+        if pairs.isEmpty():
+            break
+        more = _links(docs, pairs, similarity)
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = connected_components(links)
+    classes = classes.withColumnRenamed("node", "first")
     members = sketched.select("doc_id", "digest", "more").join(distinct.select("digest", "more", F.col("doc_id").alias("first")), ["digest", "more"])
     found = members.join(classes, "first", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("class_id"))
     out = docs.select("doc_id").join(found, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
