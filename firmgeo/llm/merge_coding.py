@@ -29,8 +29,9 @@ from firmgeo.llm.tokenizing import WordEncoder, vocabulary_path
 
 # Marks the end of a word; byte-level vocabularies spell white space differently, so it is free.
 _END = "\n"
-_KEPT_PAIRS = 2_000_000
-_KEPT_WORDS = 500_000
+_KEPT_PAIRS = 500_000
+_KEPT_WORDS = 200_000
+_ROWS_AT_ONCE = 1000
 
 
 class MergeCode:
@@ -49,6 +50,11 @@ class MergeCode:
                 self._text[number] = text
                 self._tokens.add_word(text, (len(text), number))
         self._tokens.make_automaton()
+        # The longest token that a token begins with, other than itself.
+        self._shorter = {}
+        for number, text in self._text.items():
+            prefixes = (text[:size] for size in range(len(text) - 1, 0, -1))
+            self._shorter[number] = next((self._tokens.get(x) for x in prefixes if self._tokens.exists(x)), None)
         self._edges: dict[int, tuple[bool, list, list]] = {}
         self._compatible: dict[tuple[int, int], bool] = {}
 
@@ -90,50 +96,34 @@ class MergeCode:
             self._compatible[before, token] = known
         return known
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each word."""
         mark = _END if self._suffix else ""
-        text = "".join([w + mark for w in words])
-        found: list[list[tuple[int, int]]] = [[] for _ in range(len(text))]
-        first = 0
-        if mark:
-            for last, match in self._tokens.iter(text):
-                found[last + 1 - match[0]].append(match)
-        else:  # words without a mark are searched one by one, as tokens could cross their ends
-            for word in words:
-                for last, match in self._tokens.iter(word):
-                    found[first + last + 1 - match[0]].append(match)
-                first += len(word)
-        codes, first = [], 0
+        codes = []
         for word in words:
-            end = first + len(word) + len(mark)
-            codes.append(self._cover(found, first, end))
-            first = end
+            longest: list[tuple[int, int] | None] = [None] * (len(word) + len(mark))
+            for last, match in self._tokens.iter(word + mark):  # matches with the same start come shortest first
+                longest[last + 1 - match[0]] = match
+            codes.append(tuple(self._cover(longest)))
         return codes
 
-    def _cover(self, found: list[list[tuple[int, int]]], at: int, end: int) -> list[int]:
-        """Tokens from ``at`` to ``end``; ``found`` lists the matches that start at a position, shortest first."""
-        code: list[int] = []
-        ways = [(at, len(found[at]))]  # where each token starts and how many of its alternatives are left
-        closed = set()
+    def _cover(self, longest: list[tuple[int, int] | None]) -> list[int]:
+        """Tokens for a whole word, from the longest match at each of its places."""
+        code, starts, closed = [], [], set()
+        at, end, match = 0, len(longest), longest[0]
         while at < end:
-            at, left = ways.pop()
-            before = code[-1] if code else None
-            while left:
-                left -= 1
-                length, token = found[at][left]
-                if at + length not in closed and self._fits(before, token):
-                    ways.append((at, left))
-                    code.append(token)
-                    at += length
-                    if at < end:
-                        ways.append((at, len(found[at])))
-                    break
-            else:
+            while match and (at + match[0] in closed or not self._fits(code[-1] if code else None, match[1])):
+                match = self._shorter[match[1]]
+            if match:
+                code.append(match[1])
+                starts.append(at)
+                at += match[0]
+                match = longest[at] if at < end else None
+            elif code:
                 closed.add(at)
-                if not code:
-                    raise ValueError("the vocabulary lacks a character of the text")
-                code.pop()
+                at, match = starts.pop(), self._shorter[code.pop()]
+            else:
+                raise ValueError("the vocabulary lacks a character of the text")
         return code
 
 
@@ -149,7 +139,7 @@ class MergeEncoder(WordEncoder):
         self._special = {x["content"]: x["id"] for x in content["added_tokens"]} if special_tokens else {}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_text = re.compile("|".join(map(re.escape, longest_first))) if self._special else None
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, tuple[int, ...]] = {}
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         normal, split = self._library.normalizer, self._library.pre_tokenizer.pre_tokenize_str
@@ -210,22 +200,29 @@ def _table(path: str) -> TokenTable:
     return TokenTable(path)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, special_tokens: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, special_tokens: bool = True, with_text: bool = False) -> DataFrame:
     """``doc_id, token_ids`` (little-endian unsigned 32-bit integers) of every document.
 
     A missing or empty text has no ids.  With ``special_tokens``, their
     spelling inside a text stands for them; otherwise it is ordinary text.
     Repeated rows and rows without an id are encoded like any other; further
-    columns are left out.
+    columns are left out.  ``with_text`` adds ``text``, as decoded from the ids.
     """
+    schema = "doc_id long, token_ids binary" + ", text string" * with_text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = _encoder(vocabulary, special_tokens).encode(batch["text"].to_pylist())
-            data = pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], data], ["doc_id", "token_ids"])
+        for batch in (whole.slice(at, _ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE)):
+            codes = list(_encoder(vocabulary, special_tokens).encode(batch["text"].to_pylist()))
+            columns = [batch["doc_id"], pa.array([x.astype("<u4").tobytes() for x in codes], pa.binary())]
+            if with_text:
+                columns.append(_decoded(codes, vocabulary))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "text"][: len(columns)])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids binary")
+def _decoded(codes: list[np.ndarray], vocabulary: str) -> pa.Array:
+    return pa.array([_table(vocabulary).decode(x) for x in codes], pa.binary()).cast(pa.string())
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -233,10 +230,9 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_table(vocabulary).decode(np.frombuffer(x, "<u4")) for x in batch["token_ids"].to_pylist()]
+            codes = [np.frombuffer(x, "<u4") for x in batch["token_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["token_ids"], pa.array(texts, pa.binary()).cast(pa.string())],
-                ["doc_id", "token_ids", "text"])
+                [batch["doc_id"], batch["token_ids"], _decoded(codes, vocabulary)], ["doc_id", "token_ids", "text"])
 
     own = encoded.select("doc_id", "token_ids")
     return own.mapInArrow(decode, "doc_id long, token_ids binary, text string")
@@ -245,7 +241,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs, vocabulary = spark.read.parquet(table_path(tables_dir, "documents")), vocabulary_path("word_bpe_49k.json")
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+    return encode_documents(docs, vocabulary, with_text=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
