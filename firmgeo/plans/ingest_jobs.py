@@ -96,26 +96,31 @@ def apply_release(spark: SparkSession, tables_dir: str, registry: DataFrame, rel
     return new_snapshot(cut_lineage(merged), f"registry-{release}")
 
 
-def ingest_release(spark: SparkSession, tables_dir: str, release: str | None = None,
-                   keep_coordinates: bool = False, registry_path: str | None = None,
-                   save_to: str | None = None) -> DataFrame:
-    """Load one release into the registry and write the new snapshot (by uf).
+def merge_and_store(reg: DataFrame, extract: DataFrame, release: str, keep_coordinates: bool,
+                    save_to: str | None = None) -> DataFrame:
+    """Merge an extract into the registry, write the new snapshot (by uf) and report what changed.
 
     The merge is stored before its rows are counted and laid out by state, so
     every row is merged and counted once.
     """
-    est, comp, mun, act = _raw(spark, tables_dir)
-    release = release or T.latest_release(est)
-    reg = T.registry(spark, tables_dir, registry_path)
-    extract = IG.build_registry(est, comp, mun, act, T.target_cities(spark, tables_dir), release)
     merged = cut_lineage(M.upsert_registry(reg, extract, keep_coordinates, with_change=True))
     counts = merged.agg(F.count_if(F.col("_change") == "updated").alias("updated"),
                         F.count_if(F.col("_change") == "inserted").alias("inserted")).first()
     snap = new_snapshot(merged.drop("_change"), f"registry-{release}", save_to)
-    log.info("ingest_release %s: updated=%s inserted=%s", release, counts["updated"], counts["inserted"])
+    log.info("release %s: updated=%s inserted=%s", release, counts["updated"], counts["inserted"])
     return snap
 
 
+def ingest_release(spark: SparkSession, tables_dir: str, release: str | None = None,
+                   keep_coordinates: bool = False, registry_path: str | None = None,
+                   save_to: str | None = None) -> DataFrame:
+    """Load one release into the registry and write the new snapshot."""
+    est, comp, mun, act = _raw(spark, tables_dir)
+    release = release or T.latest_release(est)
+    extract = IG.build_registry(est, comp, mun, act, T.target_cities(spark, tables_dir), release)
+    return merge_and_store(T.registry(spark, tables_dir, registry_path), extract, release, keep_coordinates, save_to)
+
+
 def release_manifest(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
     """The archives of one release; an error when it lacks a kind."""
     return LD.require_complete(LD.release_manifest(T.read_table(spark, tables_dir, "landing_files"), version))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_AS_OF, DEFAULT_BOX, cut_lineage, new_folder, work_root
 from ..functions.geo import located, pending, pos5
 from ..operators import geocode as G
+from ..operators import accuracy
 from ..operators import impute as I
+from ..operators import provider as P
 from ..operators import requests as R
 from ..operators import sampling as SM
 from ..sources import tables as T
@@ -299,6 +301,36 @@ def locate_from_responses(spark: SparkSession, tables_dir: str, provider: str =
     return G.apply_points(reg, best, "exato", provider, as_of)
 
 
+def geocode_with_provider(spark: SparkSession, tables_dir: str, provider: str = "nominatim",
+                          cities: list[str] | None = None, ask: P.Provider | None = None, as_of=DEFAULT_AS_OF,
+                          registry_path: str | None = None, save_to: str | None = None,
+                          cache_path: str | None = None, runs_path: str | None = None) -> DataFrame:
+    """Geocode all pending rows with a provider and return what was asked.
+
+    ``ask`` reaches the provider, for an outside service by ``call_provider``
+    at its rate limit; by default recorded answers stand for it.  The located
+    registry is a new snapshot.  With the same ``cache_path``, the next run
+    asks only what failed.
+    """
+    cities = cities or _cities(spark, tables_dir)
+    ask = ask or P.recorded_provider(T.read_table(spark, tables_dir, "provider_responses"), provider)
+    reg = I.impute_cascade(_reg(spark, tables_dir, registry_path), T.city_centres(spark, tables_dir), cities, as_of)
+    reqs = cut_lineage(R.address_requests(reg.where(pending() & F.col("cidade").isin(cities)), provider))
+    asked, states = P.ask_in_rounds(reqs, _work_cache(spark, tables_dir, cache_path), ask)
+    tried = cut_lineage(P.tried_requests(states))
+    points = tried.where((F.col("status") == "hit") & (F.col("step") == F.col("hit_step")))
+    counts = tried.agg(F.count_distinct("id"), F.count(F.lit(1)), F.count_distinct(F.when(F.col("status") == "hit", F.col("id")))).first()
+    _report(spark, "geocode_with_provider", *counts, runs_path)
+    new_snapshot(G.apply_points(reg, points, "exato", provider, as_of), "registry-located", save_to)
+    rows = tried.groupBy("cache_key").agg(F.count_distinct("id").alias("rows"))
+    return asked.join(rows, "cache_key").select("cache_key", "status", "latitude", "longitude", "rows")
+
+
+def fill_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each fill lands from the stored position of exactly located companies."""
+    return accuracy.fill_accuracy(_reg(spark, tables_dir), T.city_centres(spark, tables_dir))
+
+
 def geocode_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every kind of geocoding over all that is pending and read its counts from the table of runs."""
     runs = new_folder(spark, "geocode-runs")

@@ -65,6 +65,7 @@ SEARCH_REQUESTS = struct(("request_id", L), ("cidade", S), ("uf", S), ("term", S
                          ("longitude", D), ("requested_at", TS))
 CITY_CENTRES = struct(("cidade", S), ("uf", S), ("latitude", D), ("longitude", D))
 LANDING_FILES = struct(("path", S), ("length", L), ("modified_at", TS), ("magic", S))
+LANDING_ARCHIVES = struct(("path", S), ("content", T.BinaryType()))
 
 # A geocoding request: its ladder step and either free text q or structured fields.
 REQUEST_COLUMNS = ["step", "street", "city", "state", "country", "postalcode", "q"]
@@ -85,4 +86,5 @@ TABLE_SCHEMAS = {
     "search_requests": SEARCH_REQUESTS,
     "city_centres": CITY_CENTRES,
     "landing_files": LANDING_FILES,
+    "landing_archives": LANDING_ARCHIVES,
 }
