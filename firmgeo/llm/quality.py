@@ -1,30 +1,39 @@
 """Score documents by quality with two classifiers that teach each other.
 
 One view is what a text says (its words), the other how the page looks (its
-source, language, length and make-up of characters).  Both learn from the
-labelled documents.  In each round a view passes the labels it is sure of, for
-documents nobody labelled, to the other one.  Labelled documents that neither
-has seen then calibrate the two views and their combination.
+source, language, length and make-up of characters).  Both start from labelled
+documents.  In each round, every other document for which one view is sure
+becomes a lesson for the other one, so words that no labelled document holds
+are learned too.  Labelled documents that neither has seen calibrate the two
+views and their combination, and decide how much of a lesson is kept.
+
+All fitting is done in tasks.  A task takes its documents in groups, corrects
+the current weights by each group, and the corrections are averaged, each
+feature's by the number of documents that have it.  The driver only ever holds
+the weights.
 """
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmgeo.config import cut_lineage, table_path
 from firmgeo.llm.byte_words import blocks, joined, piece_hashes, word_ranges
 
-# Bounds of what is fitted on; scoring always covers all documents.
+log = logging.getLogger(__name__)
+
+# Most labelled documents that are learned from; all others take part as unlabelled ones.
 LABELLED_ROWS = 20_000
-POOL_ROWS = 10_000
-ROUNDS = 3
+ROUNDS = 2
 SURE = 0.98
 THRESHOLD = 0.5
 
@@ -35,14 +44,16 @@ _QUANTILES = np.array([0.005, 0.01, 0.02, 0.03, 0.05, 0.1, 0.3, 0.5, 0.7, 0.9, 0
 _BUCKETS = len(_QUANTILES) + 1
 # Limits of a view's score when views are combined: however good a page is to one of them, the other may object.
 _LOW, _HIGH = -8.0, 3.0
-# A feature takes part if this many training documents have it and the classes differ in it by more than chance allows.
+# A feature is corrected if this many documents of a group have it and they are misjudged by more than chance allows.
 _LEAST_DOCUMENTS = 4
-# Deviations between the labelled classes from which a word is looked at in the first place.  One that more than a
-# tenth of the documents have is a stop word unless its documents' share of good ones is clearly another.
-SCREEN = 3.0
-STOP_SHARE, STOP_DIFFERENCE = 0.1, 0.3
 # Bytes of a word's beginning that count as a feature of their own, so that inflected forms share what is learned.
 _BEGINNINGS = (4, 5, 6)
+# Shares of a correction that are tried out on held-out documents.
+_STEPS = (0.0, 0.1, 0.25, 0.5, 1.0)
+# By how much a lesson may raise the loss there: relative to it, and per document.
+_HARM = 0.1, 0.002
+# Documents, and features of documents, that one correction is worked out from.
+GROUP_DOCUMENTS, _GROUP_FEATURES = 8192, 12_000_000
 
 
 @dataclass
@@ -53,17 +64,16 @@ class View:
     feature: np.ndarray
     size: int
 
-    def take(self, rows: np.ndarray) -> View:
-        """The documents with these row numbers, in this order; a row may occur once."""
-        place = np.full(self.size, -1, np.int32)
-        place[rows] = np.arange(len(rows))
-        kept = place[self.owner] >= 0
-        return View(place[self.owner[kept]], self.feature[kept], len(rows))
-
     def score(self, weights: np.ndarray) -> np.ndarray:
         return weights[-1] + np.bincount(self.owner, weights[self.feature], self.size)
 
 
+def _together(views: list[View]) -> View:
+    sizes = np.cumsum([0, *(v.size for v in views)])
+    owner = np.concatenate([v.owner + at for v, at in zip(views, sizes, strict=False)]).astype(np.int32)
+    return View(owner, np.concatenate([v.feature for v in views]), int(sizes[-1]))
+
+
 def word_view(texts: list[bytes]) -> View:
     """The distinct words of each text and their beginnings, as hash buckets."""
     data, starts, ends, bounds = word_ranges([t.lower() for t in texts])
@@ -74,7 +84,7 @@ def word_view(texts: list[bytes]) -> View:
         upto = ends if length is None else starts[own] + length
         codes.append(owner[own] << np.uint64(WORD_BITS) | piece_hashes(data, starts[own], upto) >> np.uint64(64 - WORD_BITS))
     codes = _distinct(np.concatenate(codes))
-    return View((codes >> np.uint64(WORD_BITS)).astype(np.int64), (codes & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64), len(texts))
+    return View((codes >> np.uint64(WORD_BITS)).astype(np.int32), (codes & np.uint64((1 << WORD_BITS) - 1)).astype(np.int32), len(texts))
 
 
 def _distinct(codes: np.ndarray) -> np.ndarray:
@@ -84,6 +94,7 @@ def _distinct(codes: np.ndarray) -> np.ndarray:
 
 _KINDS = [np.isin(np.arange(256), [*map(ord, chars)]) for chars in
           ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~", " \t", "\n\r")]
+_NUMBERS = len(_KINDS) + 3
 
 
 def page_numbers(texts: list[bytes]) -> np.ndarray:
@@ -108,166 +119,223 @@ def page_view(numbers: np.ndarray, names: pd.DataFrame, edges: np.ndarray) -> Vi
     features = [k * _BUCKETS + np.searchsorted(edges[k], numbers[:, k]) for k in range(width)]
     for c in names:
         features.append(width * _BUCKETS + names[c].map(lambda x, c=c: zlib.crc32(f"{c}:{x}".encode()) % _NAMES).to_numpy(np.int64))
-    return View(np.tile(np.arange(n), len(features)), np.concatenate(features), n)
+    return View(np.tile(np.arange(n, dtype=np.int32), len(features)), np.concatenate(features).astype(np.int32), n)
+
+
+def _share(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+
 
+def correction(view: View, good: np.ndarray, weights: np.ndarray, penalty: float = 0.3, steps: int = 400) -> np.ndarray:
+    """What to add to the weights of a logistic model so that it fits these documents; the last is the intercept.
 
-def fit(view: View, good: np.ndarray, width: int, penalty: float = 0.3, steps: int = 400) -> np.ndarray:
-    """Weights of a logistic model on the features that tell the classes apart; the last is the intercept."""
-    n_good, n = good.sum(), len(good)
-    with_feature = np.bincount(view.feature, minlength=width)
-    good_with = np.bincount(view.feature, good[view.owner], width)
-    rate = n_good / max(n, 1)
-    spread = np.sqrt(np.maximum(with_feature * rate * (1 - rate), 1e-9))
-    common = with_feature >= _LEAST_DOCUMENTS
+    Only features whose documents are misjudged by more than chance allows are
+    corrected, and large corrections cost more than small ones.
+    """
+    n, width = view.size, len(weights) - 1
+    start = view.score(weights)
+    expected = _share(start)
+    having = np.bincount(view.feature, minlength=width)
+    missed = np.bincount(view.feature, (good - expected)[view.owner], width)
+    spread = np.sqrt(np.maximum(np.bincount(view.feature, (expected * (1 - expected))[view.owner], width), 1e-9))
+    common = having >= _LEAST_DOCUMENTS
     # The largest of so many differences would stay below this many deviations if all were chance.
-    used = common & (np.abs(good_with - with_feature * rate) >= spread * np.sqrt(2 * np.log(max(common.sum(), 2))))
+    used = common & (np.abs(missed) >= spread * np.sqrt(2 * np.log(max(common.sum(), 2))))
     number = (np.cumsum(used) - 1).astype(np.int32)
     kept = used[view.feature]
     owner, feature, m = view.owner[kept], number[view.feature[kept]], int(used.sum())
     # Accelerated gradient steps; a feature's step is safe if it divides by the features of all documents that have it.
     load = np.bincount(owner, minlength=n) + 1.0
     rates = 1 / (np.append(np.bincount(feature, load[owner], m), load.sum()) / 4 + penalty)
-    weights = ahead = np.zeros(m + 1)
+    found = ahead = np.zeros(m + 1)
     for step in range(steps):
-        miss = 1 / (1 + np.exp(-(ahead[-1] + np.bincount(owner, ahead[feature], n)))) - good
-        slope = np.append(np.bincount(feature, miss[owner], m) + penalty * ahead[:-1], miss.sum())
-        new = ahead - rates * slope
-        ahead = new + step / (step + 3) * (new - weights)
-        weights = new
+        miss = _share(start + ahead[-1] + np.bincount(owner, ahead[feature], n)) - good
+        new = ahead - rates * np.append(np.bincount(feature, miss[owner], m) + penalty * ahead[:-1], miss.sum())
+        ahead = new + step / (step + 3) * (new - found)
+        if np.abs(new - found).max() < 1e-4:
+            found = new
+            break
+        found = new
     out = np.zeros(width + 1)
-    out[:-1][used], out[-1] = weights[:-1], weights[-1]
+    out[:-1][used], out[-1] = found[:-1], found[-1]
     return out
 
 
 @dataclass
 class QualityModel:
-    """Both views and how to combine them."""
+    """The weights of both views, the limits of the page's numbers, and how to read the views alone and together."""
 
-    words: np.ndarray
-    page: np.ndarray
+    weights: tuple[np.ndarray, np.ndarray]
     edges: np.ndarray
+    alone: tuple[np.ndarray, np.ndarray]
     combine: np.ndarray
 
+    def views(self, texts: list[bytes], names: pd.DataFrame) -> tuple[View, View]:
+        return word_view(texts), page_view(page_numbers(texts), names, self.edges)
+
     def score(self, texts: list[bytes], names: pd.DataFrame) -> np.ndarray:
         """The chance that each document is good; 0 for texts without words."""
-        said = word_view(texts)
-        views = [said.score(self.words), page_view(page_numbers(texts), names, self.edges).score(self.page)]
-        chance = _chance(np.column_stack(views), self.combine)
-        return np.where(np.bincount(said.owner, minlength=len(texts)) > 0, chance, 0.0)
+        views = self.views(texts, names)
+        chance = _chance(np.column_stack([v.score(w) for v, w in zip(views, self.weights, strict=True)]), self.combine)
+        return np.where(np.bincount(views[0].owner, minlength=len(texts)) > 0, chance, 0.0)
 
 
 def _chance(scores: np.ndarray, combine: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-(np.clip(scores, _LOW, _HIGH) @ combine[:-1] + combine[-1])))
+    return _share(np.clip(scores, _LOW, _HIGH) @ combine[:-1] + combine[-1])
 
 
 def _calibrate(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights of the two scores and an intercept, fitted to held-out labels; never negative for a score."""
+    """Weights of the scores and an intercept, fitted to held-out labels; never negative for a score."""
     x = np.column_stack([np.clip(scores, _LOW, _HIGH), np.ones(len(good))])
-    start = weights = np.array([1.0, 1.0, 0.0])
-    bend = x.T @ x / 4 + np.eye(3)  # no logistic loss curves more than this, so every step goes down
+    start = weights = np.append(np.ones(scores.shape[1]), 0.0)
+    bend = x.T @ x / 4 + np.eye(len(start))  # no logistic loss curves more than this, so every step goes down
     for _ in range(500):
-        miss = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - good
-        weights = weights - np.linalg.solve(bend, x.T @ miss + weights - start)
-        weights[:2] = np.maximum(weights[:2], 0)
+        weights = weights - np.linalg.solve(bend, x.T @ (_share(x @ weights) - good) + weights - start)
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
 
-def co_train(said: View, numbers: np.ndarray, names: pd.DataFrame, label: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Learn from documents labelled 1 (good) or 0, and from others, marked -1.
+def _texts(column: pd.Series) -> list[bytes]:
+    return [(t or "").encode() for t in column]
 
-    ``said`` has their words, ``numbers`` their ``page_numbers``, ``names`` source and language.
-    """
-    edges = np.quantile(numbers, _QUANTILES, axis=0).T
-    views = [(said, 1 << WORD_BITS), (page_view(numbers, names, edges), numbers.shape[1] * _BUCKETS + _NAMES)]
-    labelled = np.flatnonzero(label >= 0)
-    held_out, own = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    known = [np.full(len(label), -1.0), np.full(len(label), -1.0)]
-    for k in known:
-        k[own] = label[own]
-    for turn in range(rounds):
-        weights = []
-        for (view, width), k in zip(views, known, strict=True):
-            rows = np.flatnonzero(k >= 0)
-            weights.append(fit(view.take(rows), k[rows], width))
-        if turn == rounds - 1:
-            break
-        free = label < 0
-        for i in (0, 1):
-            # Scores become chances on held-out documents before a view may call itself sure.
-            score = views[i][0].score(weights[i])
-            pair = np.column_stack([score, np.zeros(len(score))])
-            scale = _calibrate(pair[held_out], label[held_out])
-            chance = _chance(pair, scale)
-            sure = free & (known[1 - i] < 0) & (np.abs(chance - 0.5) >= SURE - 0.5)
-            known[1 - i][sure] = chance[sure] > 0.5
-    scores = np.column_stack([view.score(w) for (view, _), w in zip(views, weights, strict=True)])
-    return QualityModel(*weights, edges, _calibrate(scores[held_out], label[held_out]))
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Rows with their texts as bytes, in parts of bounded size."""
+    for batch in batches:
+        for first, own in blocks(_texts(batch["text"])):
+            yield batch.iloc[first : first + len(own)], own
 
-def _texts(column: pd.Series) -> list[bytes]:
-    return [(t or "").encode() for t in column]
+
+_WEIGHTS = "part int, place long, value double"
+
+
+def _collected(rows: DataFrame, sizes: list[int]) -> list[np.ndarray]:
+    """Arrays of known sizes from rows of ``part, place, value``."""
+    found, out = rows.toPandas(), [np.zeros(n) for n in sizes]
+    for part, own in found.groupby("part"):
+        out[part][own["place"].to_numpy()] = own["value"].to_numpy()
+    return out
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, pool_rows: int = POOL_ROWS) -> QualityModel:
-    """Fit on at most so many labelled and unlabelled documents, chosen by a hash of their id.
+def _first_model(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Weights of both views and the page's limits, learned in one task from the labelled documents."""
+    sizes = [(1 << WORD_BITS) + 1, _NUMBERS * _BUCKETS + _NAMES + 1, _NUMBERS * len(_QUANTILES)]
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [(rows[["source", "lang", "label"]], word_view(texts), page_numbers(texts)) for rows, texts in _parts(batches)]
+        if not parts:
+            return
+        seen, numbers = pd.concat([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
+        good = seen["label"].to_numpy(float)
+        edges = np.quantile(numbers, _QUANTILES, axis=0).T
+        views = _together([p[1] for p in parts]), page_view(numbers, seen[["source", "lang"]], edges)
+        del parts
+        for part, view in enumerate(views):
+            weights = np.zeros(sizes[part])
+            weights[-1] = np.log((good.sum() + 0.5) / (len(good) - good.sum() + 0.5))
+            weights += correction(view, good, weights)
+            place = np.flatnonzero(weights)
+            yield pd.DataFrame({"part": part, "place": place, "value": weights[place]})
+        yield pd.DataFrame({"part": 2, "place": np.arange(edges.size), "value": edges.ravel()})
+
+    *weights, edges = _collected(rows.coalesce(1).mapInPandas(learn, _WEIGHTS), sizes)
+    return weights, edges.reshape(_NUMBERS, -1)
+
+
+def _judged(held_out: DataFrame, weights: list[np.ndarray], changes: list[np.ndarray], edges: np.ndarray) -> QualityModel:
+    """The model with as much of the changes as held-out documents favour, calibrated on them."""
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, texts in _parts(batches):
+            views = word_view(texts), page_view(page_numbers(texts), rows[["source", "lang"]], edges)
+            scores = [v.score(w) for pair in (weights, changes) for v, w in zip(views, pair, strict=True)]
+            yield pd.DataFrame(dict(zip(columns, scores, strict=True))).assign(label=rows["label"].to_numpy())
+
+    columns = ["said", "looks", "said_change", "looks_change"]
+    seen = held_out.mapInPandas(judge, ", ".join(f"{c} double" for c in columns) + ", label int").toPandas()
+    scores, moved, good = seen[columns[:2]].to_numpy(), seen[columns[2:]].to_numpy(), seen["label"].to_numpy(float)
+    tried = []
+    for steps in product(_STEPS if any(c.any() for c in changes) else [0.0], repeat=2):
+        combine = _calibrate(scores + moved * steps, good)
+        chance = np.clip(_chance(scores + moved * steps, combine), 1e-6, 1 - 1e-6)
+        tried.append((steps, combine, -np.log(np.where(good == 1, chance, 1 - chance))))
+    # Held-out documents can't show the use of words that only others have, so as much is kept as does no clear harm.
+    least = min((loss for _, _, loss in tried), key=lambda loss: loss.sum())
+    harmless = [t for t in tried if t[2].sum() <= least.sum() * (1 + _HARM[0]) + _HARM[1] * len(good)]
+    steps, combine, loss = max(harmless, key=lambda t: (sum(t[0]), -t[2].sum()))
+    alone = tuple(_calibrate((scores + moved * steps)[:, [i]], good) for i in (0, 1))
+    log.info("quality: share of each view's lessons that is kept %s, loss on held-out documents %.4f", steps, loss.sum() / max(len(good), 1))
+    return QualityModel(tuple(w + c * s for w, c, s in zip(weights, changes, steps, strict=True)), edges, alone, combine)
+
+
+def _exchanged(rows: DataFrame, model: QualityModel) -> list[np.ndarray]:
+    """What each view's weights should gain from what the other one is sure of, over all ``rows``."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def lessons(rows: list[pd.DataFrame], said: list[View], pages: list[View]) -> Iterator[pd.DataFrame]:
+        own, label = shared.value, np.concatenate([r["label"].to_numpy() for r in rows])
+        views = _together(said), _together(pages)
+        scores = [v.score(w) for v, w in zip(views, own.weights, strict=True)]
+        chance = [_chance(s[:, None], a) for s, a in zip(scores, own.alone, strict=True)]
+        for part, view in enumerate(views):
+            other = chance[1 - part]
+            # Where the other view is unsure, a document is to keep its score; that holds the weights in place.
+            target = np.where(np.abs(other - 0.5) >= SURE - 0.5, other > 0.5, _share(scores[part]))
+            change = correction(view, np.where(label >= 0, label, target), own.weights[part])
+            count = np.append(np.bincount(view.feature, minlength=len(change) - 1), view.size)
+            place = np.flatnonzero(count >= _LEAST_DOCUMENTS)
+            yield pd.DataFrame({"part": part, "place": place, "n": count[place], "change": change[place] * count[place]})
+
+    def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group: tuple[list, list, list] = [], [], []
+        for own, texts in _parts(batches):
+            said, page = shared.value.views(texts, own[["source", "lang"]])
+            for held, new in zip(group, (own[["label"]], said, page), strict=True):
+                held.append(new)
+            if sum(v.size for v in group[1]) >= GROUP_DOCUMENTS or sum(len(v.feature) for v in group[1]) >= _GROUP_FEATURES:
+                yield from lessons(*group)
+                group = [], [], []
+        if group[0]:
+            yield from lessons(*group)
+
+    changes = rows.mapInPandas(teach, "part int, place long, n long, change double")
+    mean = changes.groupBy("part", "place").agg((F.sum("change") / F.sum("n")).alias("value"))
+    return _collected(mean, [len(w) for w in model.weights])
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, rounds: int = ROUNDS) -> QualityModel | None:
+    """Learn from ``labels`` and from all documents; without a labelled document there is no model.
 
     Low quality and toxicity both make a document bad.  A row that lacks the
-    label which would decide counts as unlabelled.
+    label which would decide counts as unlabelled.  Of a document labelled more
+    than once, the worst label counts.  At most ``labelled_rows`` labels are
+    used, chosen by a hash of the document's id; a quarter of them is held out.
     """
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     marks = labels.select("doc_id", F.when(bad, 0).when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).alias("label"))
     marks = marks.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
-    order = F.xxhash64("doc_id")
-    chosen = marks.orderBy(order, "doc_id").limit(labelled_rows)
-    others = docs.select("doc_id").where("doc_id is not null").join(marks, "doc_id", "left_anti").orderBy(order, "doc_id").limit(pool_rows)
-    wanted = chosen.unionByName(others.withColumn("label", F.lit(-1)))
-    rows = cut_lineage(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(wanted), "doc_id"))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, good = np.zeros(1 << WORD_BITS, np.int64), np.zeros(1 << WORD_BITS, np.int64)
-        for batch in batches:
-            label = batch["label"].to_numpy()
-            for first, own in blocks(_texts(batch["text"])):
-                view = word_view(own)
-                total += np.bincount(view.feature, minlength=len(total))
-                good += np.bincount(view.feature[label[first + view.owner] == 1], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pd.DataFrame({"feature": some, "n": total[some], "good": good[some]})
-
-    # Only words, stop words aside, in which the labelled classes seem to differ leave the tasks; the models decide on them later.
-    counts = rows.where("label >= 0").mapInPandas(count, "feature long, n long, good long")
-    counts = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toPandas()
-    n_good, n = rows.where("label >= 0").agg(F.sum("label"), F.count("*")).first()
-    if not n:
-        raise ValueError("no labelled document to learn from")
-    spread = np.sqrt(np.maximum(counts["n"] * n_good / n * (1 - n_good / n), 1e-9))
-    stop = (counts["n"] > STOP_SHARE * n) & ((counts["good"] / counts["n"] - n_good / n).abs() < STOP_DIFFERENCE)
-    hint = (counts["n"] >= _LEAST_DOCUMENTS) & ~stop & ((counts["good"] - counts["n"] * n_good / n).abs() >= SCREEN * spread)
-    telling = np.zeros(1 << WORD_BITS, bool)
-    telling[counts.loc[hint, "feature"].to_numpy(np.int64)] = True
-
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first, own in blocks(_texts(batch["text"])):
-                view = word_view(own)
-                used = telling[view.feature]
-                words = np.split(view.feature[used], np.searchsorted(view.owner[used], np.arange(1, len(own))))
-                rest = batch.iloc[first : first + len(own)][["doc_id", "label", "source", "lang"]]
-                yield rest.assign(words=words, page=list(page_numbers(own)))
-
-    schema = "doc_id long, label int, source string, lang string, words array<int>, page array<double>"
-    seen = rows.mapInPandas(describe, schema).toPandas().sort_values("doc_id", ignore_index=True)
-    lengths = seen["words"].map(len).to_numpy()
-    owner = np.repeat(np.arange(len(seen), dtype=np.int32), lengths)
-    said = View(owner, np.concatenate(seen["words"].to_list()).astype(np.int32), len(seen))
-    numbers, names, label = np.stack(seen["page"].to_list()), seen[["source", "lang"]].copy(), seen["label"].to_numpy().copy()
-    del seen, counts  # the driver needs the room for fitting
-    return co_train(said, numbers, names, label)
-
-
-def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with ``quality_score`` and ``good``; missing texts and texts without words score 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    chosen = cut_lineage(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
+    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id", "left")
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    labelled = cut_lineage(rows.where("label is not null"))
+    if labelled.isEmpty():
+        return None
+    weights, edges = _first_model(labelled.where(~held_out))
+    tested = labelled.where(held_out)
+    model = _judged(tested, weights, [np.zeros_like(w) for w in weights], edges)
+    rest = rows.where(F.col("label").isNull() | ~held_out).withColumn("label", F.coalesce("label", F.lit(-1)))
+    for _ in range(rounds):
+        before, model = model, _judged(tested, list(model.weights), _exchanged(rest, model), edges)
+        if all(np.array_equal(a, b) for a, b in zip(before.weights, model.weights, strict=True)):
+            break  # another exchange would say the same
+    return replace(model, weights=tuple(w.astype(np.float32) for w in model.weights))
+
+
+def quality_score(spark: SparkSession, model: QualityModel | None) -> Column:
+    """The chance that a document is good, from its ``text``, ``source`` and ``lang``; NULL without a model."""
+    if model is None:
+        return F.lit(None).cast("double")
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.Series:
@@ -275,10 +343,23 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THR
         parts = [shared.value.score(own, names.iloc[k : k + len(own)]) for k, own in blocks(texts)]
         return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
-    scored = docs.withColumn("quality_score", score("text", "source", "lang"))
+    return score("text", "source", "lang")
+
+
+def score_documents(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with ``quality_score`` and ``good``, which replace columns of these names.
+
+    Missing texts and texts without words score 0.  Without a model both are NULL.
+    """
+    scored = docs.withColumn("quality_score", quality_score(docs.sparkSession, model))
     return scored.withColumn("good", F.col("quality_score") >= threshold)
 
 
+def good_documents(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that aren't rejected, as they are; without a model, all of them."""
+    return docs if model is None else docs.where(quality_score(docs.sparkSession, model) >= threshold)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and verdict of every document."""
     docs, labels = (spark.read.parquet(table_path(tables_dir, t)) for t in ("documents", "labels"))
