@@ -16,9 +16,9 @@ from firmgeo.llm.tokenizing import vocabulary_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects; it learns from the labelled ones of these documents."""
+    """Drop what the quality classifier rejects; it learns from these documents, and without labelled ones keeps all."""
     model = quality.train_quality_model(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return quality.score_documents(docs, model).where("good").select(*docs.columns)
+    return quality.good_documents(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
