@@ -31,6 +31,7 @@ BANDS = 20
 BAND_ROWS = 5
 # Members of a band that are compared at once, and partners of each that are tried before all others.
 BLOCK_ROWS = 1024
+BLOCK_HUBS = 256
 FIRST_PARTNERS = 8
 
 _PLACE = np.uint64(44)
@@ -151,29 +152,53 @@ def sketches(docs: DataFrame) -> DataFrame:
     return found.mapInPandas(work, "doc_id long, digest long, more long, bands array<long>, brief binary")
 
 
-def similar_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``a, b`` of the pairs ``a, b, text_a, text_b`` whose texts are at least this similar, counted exactly."""
+def _held(units: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Which of the units are among those of ``by``, which are sorted."""
+    return by[np.minimum(np.searchsorted(by, units), len(by) - 1)] == units if len(by) else np.zeros(len(units), bool)
 
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = _as_words([t for pair in zip(batch["text_a"], batch["text_b"], strict=True) for t in pair])
-            linked, at = np.zeros(len(batch), bool), 0
-            while at < len(batch):
-                size, end = 0, at
-                while end < len(batch) and (end == at or size + len(texts[2 * end]) + len(texts[2 * end + 1]) <= 2_000_000):
-                    size += len(texts[2 * end]) + len(texts[2 * end + 1])
-                    end += 1
-                owner, unit, _ = shingle_units(texts[2 * at : 2 * end])
-                total = np.bincount(owner // 2, minlength=end - at)
-                place = np.argsort(unit, kind="stable")
-                place = place[np.argsort(owner[place] // 2, kind="stable")]
-                pair, unit = owner[place] // 2, unit[place]
-                both = np.bincount(pair[1:][(pair[1:] == pair[:-1]) & (unit[1:] == unit[:-1])], minlength=end - at)
-                linked[at:end] = both >= similarity * (total - both) - 1e-9
-                at = end
-            yield batch.loc[linked, ["a", "b"]]
-
-    return pairs.select("a", "b", "text_a", "text_b").mapInPandas(work, "a long, b long")
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The ``pairs`` (``a, b``, each once) whose texts in ``docs`` are at least this similar, counted exactly.
+
+    Pairs are dealt to blocks, and a text goes to each block once.  Of a pair,
+    the document with more partners is the hub; hubs and partners are dealt
+    apart, so a few hubs with many partners don't multiply the partners' texts.
+    """
+    degrees = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).groupBy("doc_id").agg(F.count("*").alias("n"))
+    degree = lambda c: degrees.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"))
+    ranked = pairs.join(degree("a"), "a").join(degree("b"), "b")
+    first = F.col("n_a") >= F.col("n_b")
+    ranked = cut_lineage(ranked.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("hub"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("other")))
+    sizes = ranked.agg(F.count_distinct("hub").alias("hub"), F.count_distinct("other").alias("other")).first()
+    block = [F.pmod(F.xxhash64(c), F.lit(max(1, math.ceil(sizes[c] / n)))).alias(f"{c}_block") for c, n in (("hub", BLOCK_HUBS), ("other", BLOCK_ROWS))]
+    blocked, keys = ranked.select("hub", "other", *block), ["hub_block", "other_block"]
+    wanted = blocked.select(*keys, F.explode(F.array("hub", "other")).alias("doc_id")).distinct()
+    # New names, as both sides of the comparison come from the same pairs.
+    wanted = wanted.select("doc_id", *[F.col(k).alias(f"text_{k}") for k in keys])
+    texts = docs.where("text is not null").select("doc_id", "text").join(wanted, "doc_id")
+
+    def compare(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+        units: dict[int, list[np.ndarray]] = {}
+        for at, own in blocks(_as_words(texts["text"].tolist())):
+            owner, unit, _ = shingle_units(own)
+            for i, x in enumerate(np.split(unit, np.searchsorted(owner, np.arange(1, len(own))))):
+                units.setdefault(int(texts["doc_id"].iloc[at + i]), []).append(np.sort(x))
+        found = []
+        for hub, others in pairs.groupby("hub")["other"]:
+            others = others[others.isin(units.keys())]
+            # A document that stands in several rows is similar to another if one of its texts is.
+            versions = [(other, x) for other in others.tolist() for x in units[other]]
+            length = np.array([len(x) for _, x in versions], np.int64)
+            theirs = np.concatenate([np.zeros(0, np.uint64), *(x for _, x in versions)])
+            for mine in units.get(hub, []):
+                same = _held(theirs, mine)
+                both = np.bincount(np.repeat(np.arange(len(length)), length)[same], minlength=len(length))
+                linked = both >= similarity * (len(mine) + length - both) - 1e-9
+                found += [(hub, versions[i][0]) for i in np.flatnonzero(linked)]
+        out = np.array(found, np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": out.min(axis=1, initial=np.iinfo(np.int64).max), "b": out.max(axis=1, initial=np.iinfo(np.int64).min)})
+
+    return blocked.groupBy(*keys).cogroup(texts.groupBy(*[f"text_{k}" for k in keys])).applyInPandas(compare, "a long, b long")
 
 
 def candidate_pairs(sketched: DataFrame) -> DataFrame:
@@ -236,13 +261,10 @@ def open_pairs(sketched: DataFrame, classes: DataFrame, similarity: float, most:
 
 def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose texts are similar."""
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = cut_lineage(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").where("text is not null"))
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     # Files, because a checkpoint keeps the estimated size, which multiplies with every join until planning stalls.
     path = new_folder(docs.sparkSession, "links")
-    similar_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), similarity).write.parquet(path)
-    return docs.sparkSession.read.schema("a long, b long").parquet(path)
+    similar_pairs(pairs, docs, similarity).write.parquet(path)
+    return docs.sparkSession.read.schema("a long, b long").parquet(path).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
