@@ -54,6 +54,26 @@ def test_vector_links_against_brute_force(vectors):
     assert embedding_dedup.audit_recall(df, found) >= 0.9
 
 
+@pytest.mark.parametrize("centre_rows", [8, 100_000])
+def test_groups_of_equal_and_almost_equal_vectors(spark, monkeypatch, centre_rows):
+    # Invented vectors: groups of 20, 100 and 300, once equal and once slightly apart, among loners; with and without common centres.
+    monkeypatch.setattr(embedding_dedup, "CENTRE_ROWS", centre_rows)
+    monkeypatch.setattr(embedding_dedup, "SHARD_ROWS", 200)
+    rng = np.random.default_rng(6)
+    parts = [rng.normal(size=(1200, 32))]
+    for size in (20, 100, 300):
+        for noise in (0, 0.03):
+            parts.append(rng.normal(size=32) + noise * rng.normal(size=(size, 32)))
+    x = np.concatenate(parts)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    df = spark.createDataFrame([*rows, rows[1300]], "vec_id long, embedding array<double>").repartition(3)
+    found = embedding_dedup.near_duplicate_vectors(df).collect()
+    assert len(found) == len(x) + 1
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (n - 1, int(near[i].argmax())) for i, n in enumerate(near.sum(axis=1))}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
