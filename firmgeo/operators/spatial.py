@@ -3,13 +3,11 @@
 Stacked positions are counted with a grouped aggregate joined back to the
 points, not a window: when one position holds a large share of the rows
 (a city centre used as a fallback), partial aggregation keeps that key to one
-row per task, and the join's skewed side is split by adaptive execution.
+row per task before they are joined back.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,29 +41,26 @@ def activity_density(reg: DataFrame, cities, km: float = 1.0) -> DataFrame:
 
     Rows at an identical position are collapsed into one weighted position
     first, so a position shared by many rows costs one comparison.  Positions
-    are keyed by (activity, grid cell) with cells at least ``km`` wide; each
-    target position meets the nine cells around it on an equi-join, and the
-    exact spheroid distance decides.
+    are keyed by (activity, cube of Earth-centred space) with edges just above
+    ``km``; each target position meets the 27 cubes around it on an equi-join,
+    anywhere on Earth, and the exact spheroid distance decides.
     """
     pts = reg.filter(located() & F.col("cnae_principal").isNotNull())
     pos = pts.groupBy("cnae_principal", "latitude", "longitude").agg(F.count(F.lit(1)).alias("_w"))
-    max_abs = pts.agg(F.max(F.abs("latitude")).alias("m")).first()["m"] or 0.0
-    cell_lat = km / 110.5
-    edge = min(89.0, max_abs + cell_lat)
-    cell_lon = km / (111.3 * math.cos(math.radians(edge)))
-    keyed = with_ecef(pos, "latitude", "longitude", "_p").withColumns(
-        {"cy": F.floor(F.col("latitude") / cell_lat), "cx": F.floor(F.col("longitude") / cell_lon)})
+    edge = km * 1001  # metres
+
+    def cube(prefix: str, steps: bool = False) -> dict:
+        return {f"_cube_{axis}": F.floor(F.col(f"{prefix}_{axis}") / edge) + (F.col(f"_step_{axis}") if steps else 0) for axis in "xyz"}
+
+    keyed = with_ecef(pos, "latitude", "longitude", "_p").withColumns(cube("_p"))
     targets_rows = reg.filter(located() & F.col("cnae_principal").isNotNull()
                               & F.col("cidade").isin(list(cities)))
-    targets = targets_rows.select("cnae_principal", "latitude", "longitude").distinct()
-    t = (targets.withColumns({"cy": F.floor(F.col("latitude") / cell_lat),
-                              "cx": F.floor(F.col("longitude") / cell_lon)})
-         .withColumn("dy", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-         .withColumn("dx", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-         .select("cnae_principal", F.col("latitude").alias("_tlat"), F.col("longitude").alias("_tlon"),
-                 (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cx") + F.col("dx")).alias("cx")))
+    t = targets_rows.select("cnae_principal", F.col("latitude").alias("_tlat"), F.col("longitude").alias("_tlon")).distinct()
     t = with_ecef(t, "_tlat", "_tlon", "_t")
-    pairs = t.join(keyed, ["cnae_principal", "cy", "cx"])
+    for axis in "xyz":
+        t = t.withColumn(f"_step_{axis}", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+    t = t.withColumns(cube("_t", steps=True)).drop("_step_x", "_step_y", "_step_z")
+    pairs = t.join(keyed, ["cnae_principal", "_cube_x", "_cube_y", "_cube_z"])
     d = chord_km("_t", "_p")
     same = (F.col("_tlat") == F.col("latitude")) & (F.col("_tlon") == F.col("longitude"))
     near = pairs.withColumn("_d", d).filter(F.col("_d") <= F.lit(km))
