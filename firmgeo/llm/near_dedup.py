@@ -201,19 +201,21 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILAR
     return blocked.groupBy(*keys).cogroup(texts.groupBy(*[f"text_{k}" for k in keys])).applyInPandas(compare, "a long, b long")
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs to compare first: each document with two of those in each of its bands.
+def likeliest_pairs(sketched: DataFrame) -> DataFrame:
+    """Pairs to compare first: each document with the one that it shares most bands with.
 
-    A band's two are the ends of one random order of all documents.  Bands of
-    up to three documents are thus compared completely, and a large group of
-    copies meets around the same few documents instead of pairwise.  What this
-    leaves apart in larger bands is for ``open_pairs``.
+    Partners are looked for among two documents of every band, the ends of one
+    random order of all documents, so a large group of copies meets around the
+    same few documents.  There is at most one pair per document; all other
+    pairs are for ``open_pairs``.
     """
     rows = sketched.select("doc_id", F.explode("bands").alias("band"))
     ranked = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")
     ends = rows.groupBy("band").agg(F.min(ranked)["doc_id"].alias("low"), F.max(ranked)["doc_id"].alias("high")).where("low <> high")
     met = rows.join(ends, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id <> other")
-    return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    shared = met.groupBy("doc_id", "other").agg(F.count("*").alias("n"))
+    best = shared.groupBy("doc_id").agg(F.max(F.struct("n", F.xxhash64("other").alias("h"), "other"))["other"].alias("other"))
+    return best.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
 def open_pairs(sketched: DataFrame, classes: DataFrame, similarity: float, most: int | None = None) -> DataFrame:
@@ -228,7 +230,7 @@ def open_pairs(sketched: DataFrame, classes: DataFrame, similarity: float, most:
     parts = rows.groupBy("band", "component").agg(F.count("*").alias("n"))
     bands = parts.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("_main"), F.count("*").alias("parts"))
     blocks_of = lambda n: F.ceil(n / BLOCK_ROWS).cast("int")
-    bands = bands.where("n > 3 and parts > 1").select("band", F.col("_main.component").alias("main"), blocks_of(F.col("n")).alias("across"),
+    bands = bands.where("parts > 1").select("band", F.col("_main.component").alias("main"), blocks_of(F.col("n")).alias("across"),
                                                      blocks_of(F.col("n") - F.col("_main.n")).alias("down"))
     rows = cut_lineage(rows.join(bands, "band").join(sketched.select("doc_id", "brief"), "doc_id"))
     own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int").alias(n)
@@ -281,7 +283,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     same = sketched.groupBy("digest", "more").agg(F.min(F.struct("doc_id", "bands", "brief")).alias("_first"))
     distinct = cut_lineage(same.select("digest", "more", "_first.*"))
     worded = distinct.where("bands is not null")
-    links = _links(docs, cut_lineage(candidate_pairs(worded)), similarity)
+    links = _links(docs, cut_lineage(likeliest_pairs(worded)), similarity)
     classes = connected_components(links)
     # The likeliest partners bring most of a class together; then whatever is still apart is compared.
     for most in (FIRST_PARTNERS, None):
