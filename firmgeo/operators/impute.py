@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import cut_lineage
-from ..functions.geo import located, pending
+from ..config import DEFAULT_BOX, cut_lineage
+from ..functions.geo import in_box, located, pending
 from ..functions.text import digits, nonempty, upper_strip
 from ..schemas import REGISTRY_COLUMNS
 
@@ -55,6 +55,11 @@ def _apply(eligible: DataFrame, donors: DataFrame, keys: list[str], level: str,
         ])
 
 
+def _mean(c: str) -> Column:
+    """Mean of exact decimals, so that it doesn't depend on the order of the rows."""
+    return F.avg(F.col(c).try_cast("decimal(28, 15)")).cast("double")
+
+
 def _fill(reg: DataFrame, cities, key_exprs: dict[str, Column], key_ok: Column,
           agg: str, min_donors: int, level: str, origin: str, as_of) -> DataFrame:
     """Shared shape of the keyed fills (same address, postcode, neighbourhood)."""
@@ -63,7 +68,7 @@ def _fill(reg: DataFrame, cities, key_exprs: dict[str, Column], key_ok: Column,
     eligible_cond = F.coalesce(pending() & _in_cities(cities) & key_ok, F.lit(False))
     eligible = keyed.filter(eligible_cond)
     rest = keyed.filter(~eligible_cond)
-    fn = F.min if agg == "min" else F.avg
+    fn = F.min if agg == "min" else _mean
     donors = (keyed.filter(located() & key_ok)
               .groupBy(*keys)
               .agg(fn("latitude").alias("_dlat"), fn("longitude").alias("_dlon"),
@@ -150,6 +155,17 @@ def propagate_postcode(reg: DataFrame, hits: DataFrame, cities=None, as_of=None,
     return filled.unionByName(rest.select(*REGISTRY_COLUMNS))
 
 
+def clear_imputed(reg: DataFrame, cities=None, box=DEFAULT_BOX) -> DataFrame:
+    """Rows of the cities lose positions that other rows gave them, that are half missing or that lie outside the box."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    half = lat.isNull() != lon.isNull()
+    outside = lat.isNotNull() & lon.isNotNull() & ~in_box("latitude", "longitude", box)
+    copied = F.coalesce(F.col("geocoding_origem") == "banco", F.lit(False))
+    wrong = F.coalesce(_in_cities(cities), F.lit(False)) & (copied | half | outside)
+    cleared = ["latitude", "longitude", "geocoding_nivel", "geocoding_origem", "geocoding_atualizado_em"]
+    return reg.withColumn("_wrong", wrong).withColumns({c: F.when(~F.col("_wrong"), F.col(c)) for c in cleared}).drop("_wrong")
+
+
 def impute_cascade(reg: DataFrame, centres: DataFrame, cities=None, as_of=None,
                    steps: Sequence[str] = ("same_address",), checkpoint: bool = True) -> DataFrame:
     """Backfill provenance, then run the chosen fills in their fixed order.

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import cut_lineage, new_folder
+from ..operators import alerts as AL
 from ..operators import companies as CO
 from ..operators import ingest as IG
 from ..operators import maintenance as M
+from ..operators import sectors as SC
 from ..sources import landing as LD
 from ..sources import tables as T
+from ..sources.exports import export_csv, read_export
 from ..sources.registry_store import new_snapshot, read_registry, registry_slice, write_registry
 
 log = logging.getLogger(__name__)
@@ -55,6 +58,29 @@ def company_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CO.company_history(est, _releases(est))
 
 
+def related_activities(spark: SparkSession, tables_dir: str, release: str | None = None, n: int = 10) -> DataFrame:
+    """For each activity those that the same companies most often carry on too."""
+    est, _, _, act = _raw(spark, tables_dir)
+    return SC.related_activities(est, act, release or T.latest_release(est), n)
+
+
+def survival_by_activity(spark: SparkSession, tables_dir: str, release: str | None = None) -> DataFrame:
+    """Share of each sector's establishments that are still open after each year."""
+    est = T.read_table(spark, tables_dir, "establishment_records")
+    return SC.survival_by_activity(est, release or T.latest_release(est))
+
+
+def saved_search_alerts(spark: SparkSession, tables_dir: str, old: str | None = None, new: str | None = None) -> DataFrame:
+    """Companies that each saved search gained or lost between two releases, by default the latest two."""
+    if old is None or new is None:
+        releases = _releases(T.read_table(spark, tables_dir, "establishment_records"))
+        if len(releases) < 2:
+            raise ValueError("two releases are needed")
+        old, new = releases[-2:]
+    before, after = (build_registry(spark, tables_dir, release) for release in (old, new))
+    return AL.saved_search_alerts(before, after, T.read_table(spark, tables_dir, "search_requests"))
+
+
 def raw_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     est, comp, _, _ = _raw(spark, tables_dir)
     return IG.raw_record_audit(est, comp)
@@ -146,11 +172,18 @@ def registry_table_scan_slice(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def export_registry_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry's extract columns as gzipped CSV sorted by key; returns the rows written."""
-    from ..sources.exports import export_csv
     path = new_folder(spark, "registry-export") + ".csv.gz"
     return export_csv(T.registry(spark, tables_dir), path)
 
 
+def restore_from_csv(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
+    """Export the registry, rebuild it from the exported file alone and store it as a new snapshot."""
+    path = new_folder(spark, "registry-export") + ".csv.gz"
+    export_csv(dedup_registry(spark, tables_dir), path)
+    restored = new_snapshot(read_export(spark, path), "registry-restored", save_to)
+    return restored.drop("id", "geocoding_atualizado_em")
+
+
 def records_from_archives(spark: SparkSession, manifest: DataFrame, root: str) -> dict[str, DataFrame]:
     """Raw records of a release read straight from its archives.
 

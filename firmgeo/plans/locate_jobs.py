@@ -70,6 +70,15 @@ def impute_cascade_all_steps(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     return impute_cascade(spark, tables_dir, as_of, I.STEP_ORDER)
 
 
+def redo_imputed_positions(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, cities=None, box=DEFAULT_BOX,
+                           registry_path: str | None = None, save_to: str | None = None) -> DataFrame:
+    """Forget copied and impossible positions, then run the whole cascade again; the result becomes a new snapshot."""
+    cities = cities or _cities(spark, tables_dir)
+    cleared = I.clear_imputed(_reg(spark, tables_dir, registry_path), cities, box)
+    out = I.impute_cascade(cleared, T.city_centres(spark, tables_dir), cities, as_of, I.STEP_ORDER)
+    return new_snapshot(out, "registry-imputed", save_to)
+
+
 def propagate_postcode(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     hits = I.postcode_points_from_gazetteer(T.read_table(spark, tables_dir, "gazetteer"))
     return I.propagate_postcode(_reg(spark, tables_dir), hits, _cities(spark, tables_dir), as_of)

@@ -11,6 +11,7 @@ from ..operators import reports as RP
 from ..operators import search as S
 from ..operators import spatial as SP
 from ..operators import views as V
+from ..operators import visits as VS
 from ..sources import tables as T
 from ..sources.exports import excel_lines, write_excel_files
 
@@ -47,6 +48,11 @@ def postcode_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.postcode_centroids(_reg(spark, tables_dir))
 
 
+def visit_sites(spark: SparkSession, tables_dir: str, sites: int = 10, km: float = 1.0, term: str | None = None) -> DataFrame:
+    """The postcodes from which few trips reach most companies."""
+    return VS.visit_sites(_reg(spark, tables_dir), sites, km, term)
+
+
 def geocode_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.geocode_quality_audit(_reg(spark, tables_dir))
 

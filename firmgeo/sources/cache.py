@@ -9,6 +9,7 @@ JSON numbers.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,8 +109,8 @@ class CacheTable:
     ``base`` is an existing cache read as is (it is never rewritten); answers
     of this and later runs go to ``path``.  Each append writes one new batch
     folder and is read back from storage, so what later steps see is exactly
-    what was written.  Only unknown keys are ever answered, so a key has at
-    most one readable answer across base and batches.
+    what was written.  Batches are named by the time of writing; of several answers
+    to a key, the latest batch has the valid one.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
@@ -118,7 +119,11 @@ class CacheTable:
         self.base = base
 
     def _batches(self) -> DataFrame:
-        return read_if_present(self.spark, self.path, GEOCODE_CACHE, recursiveFileLookup=True)
+        rows = read_if_present(self.spark, self.path, GEOCODE_CACHE, recursiveFileLookup=True)
+        batch = F.regexp_extract(F.input_file_name(), "batch-[^/]*", 0)
+        # The value stands in a struct, as a remembered miss is NULL and must win too.
+        latest = rows.select("cache_key", F.struct("value_json").alias("_v"), batch.alias("_batch")).groupBy("cache_key")
+        return latest.agg(F.max_by("_v", "_batch").alias("_v")).select("cache_key", "_v.value_json")
 
     def read(self) -> DataFrame:
         """All entries; a missing table is an empty cache."""
@@ -129,10 +134,16 @@ class CacheTable:
 
     def append(self, answers: DataFrame) -> DataFrame:
         """Write (cache_key, value_json) answers as a new batch and return them as stored."""
-        batch = f"{self.path}/batch-{uuid.uuid4().hex[:12]}"
+        batch = f"{self.path}/batch-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         answers.select("cache_key", "value_json").write.mode("errorifexists").parquet(batch)
         return self.spark.read.schema(GEOCODE_CACHE).parquet(batch)
 
+    def upsert(self, answers: DataFrame) -> DataFrame:
+        """Append those of the answers, one per key, that the table lacks or holds with another value."""
+        held = self.read().select("cache_key", F.col("value_json").alias("_held"), F.lit(True).alias("_known"))
+        joined = answers.select("cache_key", "value_json").join(held, "cache_key", "left")
+        return self.append(joined.filter(F.col("_known").isNull() | ~F.col("value_json").eqNullSafe(F.col("_held"))))
+
 
 def start_cache(spark: SparkSession, raw: DataFrame, path: str) -> CacheTable:
     """A cache table over the entries of ``raw`` whose new answers go to ``path``."""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import col_
+from ..functions.text import col_, empty_to_null
 from ..schemas import EXTRACT, EXTRACT_COLUMNS
 
 
@@ -37,6 +37,27 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return back.orderBy(F.col("cnpj").asc_nulls_last())
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Registry rows from a file that ``export_csv`` wrote, and from nothing else.
+
+    Empty text is NULL.  Coordinates may have a decimal point or comma; what
+    isn't a finite number is NULL.  Rows with both coordinates count as located
+    before provenance was kept.  Ids are new.
+    """
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in EXTRACT_COLUMNS)).option("header", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("multiLine", True).csv(path))
+
+    def number(c: str) -> Column:
+        value = F.replace(F.trim(c), F.lit(","), F.lit(".")).try_cast("double")
+        return F.when(F.abs(value) < float("inf"), value)
+
+    rows = raw.select(*[number(c).alias(c) if c in ("latitude", "longitude") else empty_to_null(c).alias(c) for c in EXTRACT_COLUMNS])
+    known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return rows.select((F.monotonically_increasing_id() + 1).alias("id"), "*", F.when(known, F.lit("legado")).alias("geocoding_nivel"),
+                       F.when(known, F.lit("anterior")).alias("geocoding_origem"), F.lit(None).cast("timestamp").alias("geocoding_atualizado_em"))
+
+
 def excel_value(c) -> Column:
     """A value as the spreadsheet export writes it: NULL as '', ';' CR LF as spaces, stripped."""
     txt = col_(c).cast("string")

@@ -96,9 +96,10 @@ def cache_from_responses_stream(spark: SparkSession, tables_dir: str, state_dir:
 
     Every ``compact_every`` micro-batches the answer log is folded into a
     keyed snapshot (one row per request key), so reading the cache never
-    scans more than one snapshot and the answers logged since.  With
-    ``cache_path`` the entries also go to the cache table there, for lookups
-    by other jobs.
+    scans more than one snapshot and the answers logged since.  The entries
+    are merged into the cache table at ``cache_path`` (by default one of the
+    stream's own), where other jobs look them up; an earlier answer stays
+    there while a newer request has only failed.
     """
     state_dir = state_dir or new_folder(spark, "answers-stream")
     answers = f"{state_dir}/answers"
@@ -114,8 +115,7 @@ def cache_from_responses_stream(spark: SparkSession, tables_dir: str, state_dir:
 
     _run(stream, state_dir, batch)
     entries = cache_entries(_answer_state(spark, state_dir))
-    if cache_path:
-        CacheTable(spark, cache_path).append(entries)
+    CacheTable(spark, cache_path or f"{state_dir}/cache").upsert(entries)
     return entries
 
 
