@@ -202,18 +202,20 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILAR
 
 
 def likeliest_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs to compare first: each document with the one that it shares most bands with.
+    """Pairs to compare first: each document with the centre that it shares most bands with.
 
-    Partners are looked for among two documents of every band, the ends of one
-    random order of all documents, so a large group of copies meets around the
-    same few documents.  There is at most one pair per document; all other
-    pairs are for ``open_pairs``.
+    Edited copies fall into the large bands of their original, and out of them
+    where an edit hits.  So the original is the member whose bands are largest
+    in sum, and that member is the centre of a band.  A large group of copies
+    thus meets around its original.  There is at most one pair per document;
+    all other pairs are for ``open_pairs``.
     """
     rows = sketched.select("doc_id", F.explode("bands").alias("band"))
-    ranked = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")
-    ends = rows.groupBy("band").agg(F.min(ranked)["doc_id"].alias("low"), F.max(ranked)["doc_id"].alias("high")).where("low <> high")
-    met = rows.join(ends, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id <> other")
-    shared = met.groupBy("doc_id", "other").agg(F.count("*").alias("n"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    rows = cut_lineage(rows.join(sizes, "band"))
+    weight = rows.groupBy("doc_id").agg(F.struct(F.sum("n").alias("n"), F.xxhash64("doc_id").alias("h"), "doc_id").alias("_rank"))
+    centres = rows.join(weight, "doc_id").groupBy("band").agg(F.max("_rank")["doc_id"].alias("other"))
+    shared = rows.join(centres, "band").where("doc_id <> other").groupBy("doc_id", "other").agg(F.count("*").alias("n"))
     best = shared.groupBy("doc_id").agg(F.max(F.struct("n", F.xxhash64("other").alias("h"), "other"))["other"].alias("other"))
     return best.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
