@@ -130,15 +130,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     uses = schedule(targets, block_words).groupBy(F.col("source").alias("_source"), F.col("block").alias("_block"))
     uses = uses.agg(F.count("*").alias("_times"))
     placed = place_documents(sized, sized.count(), seed)
-    last = F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block_words)
-    parts = placed.withColumn("_at", F.explode(F.sequence(F.floor(F.col("start") / block_words), last)))
+    last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
+    parts = placed.where("size > 0").withColumn("_at", F.explode(F.sequence(F.floor(F.col("start") / block_words), last)))
     words = F.least(F.col("start") + F.col("size"), (F.col("_at") + 1) * block_words) - F.greatest("start", F.col("_at") * block_words)
     used = parts.join(uses, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")), "left")
     used = used.withColumn("_times", F.coalesce("_times", F.lit(0)))
-    first = F.when((F.col("_at") == F.floor(F.col("start") / block_words)) & (F.col("size") > 0), F.col("_times"))
+    first = F.when(F.col("_at") == F.floor(F.col("start") / block_words), F.col("_times"))
     taken = used.groupBy("doc_id", "source", "start", "size", "_text").agg(
         F.sum(words * F.col("_times")).alias("taken"), F.coalesce(F.max(first), F.lit(0)).alias("copies")
     )
+    # Rows with words differ in where they start; those without stay as they are, so repeated ones don't fall together.
+    none = placed.where("size = 0").select("doc_id", "source", "start", "size", "_text", F.lit(0).cast("long").alias("taken"), F.lit(0).cast("long").alias("copies"))
+    taken = taken.unionByName(none)
     by_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return taken.join(by_source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "start")
 

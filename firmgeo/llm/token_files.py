@@ -66,17 +66,20 @@ def read_documents(data: bytes) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """Encode all documents into files in ``folder``; returns ``name, first_doc, n_ids`` per file.
+    """Encode all documents into files in ``folder``; returns ``name, first_doc, nth, n_ids`` per file.
 
     Every document ends with ``end_id``; a missing or empty text has only that.
+    Rows with the same ``doc_id`` are stored one after another; rows without
+    one have no place in the order and are left out.  ``nth`` orders files that
+    begin with the same document.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, doc_ids, ids, size = encoder(vocabulary).encode, [], [], 0
+        encode, doc_ids, ids, size, nth = encoder(vocabulary).encode, [], [], 0, 0
 
         def close() -> pd.DataFrame:
             name = write_new(folder, SUFFIX, file_bytes(doc_ids, ids))
-            return pd.DataFrame({"name": [name], "first_doc": [doc_ids[0]], "n_ids": [size]})
+            return pd.DataFrame({"name": [name], "first_doc": [doc_ids[0]], "nth": [nth], "n_ids": [size]})
 
         for batch in batches:
             for doc, own in zip(batch["doc_id"].tolist(), encode(batch["text"].tolist()), strict=True):
@@ -85,13 +88,14 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
                 size += len(own) + 1
                 if size >= FILE_IDS:
                     yield close()
-                    doc_ids, ids, size = [], [], 0
+                    doc_ids, ids, size, nth = [], [], 0, nth + 1
         if doc_ids:
             yield close()
 
     tasks = max(1, math.ceil(docs.count() / TASK_DOCUMENTS))
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
-    return cut_lineage(ordered.mapInPandas(write, "name string, first_doc long, n_ids long"))
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    ordered = known.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
+    return cut_lineage(ordered.mapInPandas(write, "name string, first_doc long, nth int, n_ids long"))
 
 
 def read_token_files(folder: str, files: DataFrame, with_ids: bool = True) -> DataFrame:
@@ -112,7 +116,7 @@ def read_token_files(folder: str, files: DataFrame, with_ids: bool = True) -> Da
 
     schema = "name string, doc_id long, _at long, n_tokens long, ids_crc32 long" + ", token_ids binary" * with_ids
     names = [x.split()[0] for x in schema.split(", ")]
-    before = Window.orderBy("first_doc", "name").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("first_doc", "nth").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("name", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("_before"))
     rows = files.select("name").mapInPandas(read, schema).join(starts, "name")
     return rows.select("doc_id", (F.col("_before") + F.col("_at")).alias("start"), *names[3:])

@@ -36,11 +36,15 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     is an empty payload.  A missing page id is never referred to.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    keyed = pages.select("page_id", "url", "html", F.sha1(payload).alias("_digest"), F.length(payload).alias("_bytes"))
-    heads = pages.select("page_id", F.sha1(payload).alias("_digest"), F.length(payload).alias("_bytes"))
-    first = heads.where(F.col("_bytes") >= least_bytes).groupBy("_digest").agg(F.min("page_id").alias("_first"))
-    joined = keyed.join(first, "_digest", "left")
-    return joined.select("page_id", "url", "html", F.when(~F.col("_first").eqNullSafe(F.col("page_id")), F.col("_first")).alias("refers_to"))
+    digest = F.sha1(payload).alias("_digest")
+    heads = pages.select("page_id", digest, F.length(payload).alias("_bytes")).where(F.col("_bytes") >= least_bytes)
+    first = heads.groupBy("_digest").agg(F.min("page_id").alias("refers_to"))
+    # Only digests meet by payload; the pages themselves are dealt by their ids, however many share a payload.
+    revisits = heads.join(first, "_digest").where(~F.col("refers_to").eqNullSafe(F.col("page_id")))
+    revisits = revisits.select(F.col("page_id").alias("_page"), F.col("_digest").alias("_same"), "refers_to").distinct()
+    keyed = pages.select("page_id", "url", "html", digest)
+    joined = keyed.join(revisits, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("_digest") == F.col("_same")), "left")
+    return joined.select("page_id", "url", "html", "refers_to")
 
 
 def record_id(page_id: int | None) -> str:
