@@ -48,6 +48,7 @@ def test_crowded_answers_equal_the_single_search(spark, city, term):
 JOBS = [
     report_jobs.export_search_excel,
     report_jobs.kpi_summary,
+    report_jobs.map_layer,
 ]
 
 
