@@ -49,6 +49,7 @@ JOBS = [
     report_jobs.export_search_excel,
     report_jobs.kpi_summary,
     report_jobs.map_layer,
+    report_jobs.paginate,
 ]
 
 
