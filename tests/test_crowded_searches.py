@@ -50,6 +50,7 @@ JOBS = [
     report_jobs.kpi_summary,
     report_jobs.map_layer,
     report_jobs.paginate,
+    report_jobs.tag_activity_rank,
 ]
 
 
