@@ -51,6 +51,7 @@ JOBS = [
     report_jobs.map_layer,
     report_jobs.paginate,
     report_jobs.tag_activity_rank,
+    report_jobs.top_activities,
 ]
 
 
