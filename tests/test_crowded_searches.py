@@ -52,6 +52,7 @@ JOBS = [
     report_jobs.paginate,
     report_jobs.tag_activity_rank,
     report_jobs.top_activities,
+    report_jobs.map_extent,
 ]
 
 
