@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmgeo.operators import search as S
-from firmgeo.plans import report_jobs
+from firmgeo.plans import report_jobs, search_jobs
 
 from .rows import registry
 from .test_plans import plan
@@ -53,6 +53,7 @@ JOBS = [
     report_jobs.tag_activity_rank,
     report_jobs.top_activities,
     report_jobs.map_extent,
+    search_jobs.search_companies,
 ]
 
 
