@@ -54,6 +54,7 @@ JOBS = [
     report_jobs.top_activities,
     report_jobs.map_extent,
     search_jobs.search_companies,
+    report_jobs.sort_results,
 ]
 
 
