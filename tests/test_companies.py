@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from firmgeo.config import cut_lineage
+from firmgeo.operators import graph
 from firmgeo.operators.companies import company_history, contact_groups
 
 
@@ -26,3 +28,11 @@ def test_contacts_group_through_chains(spark):
             (4, None, "", "45"), (5, "1234567", None, None), (6, "1234567", "", "")]
     found = contact_groups(spark.createDataFrame(rows, "id long, cnpj string, email string, telefone string"))
     assert {tuple(x) for x in found.collect()} == {(i, 1, 4, 2) for i in (1, 2, 3, 4)} | {(5, 5, 1, 0), (6, 6, 1, 0)}
+
+
+def test_a_star_of_links_takes_one_turn(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    star = spark.range(1, 300).selectExpr("id a", "0L b")
+    assert {r["component"] for r in graph.connected_components(star).collect()} == {0}
+    assert len(stored) == 4  # the links, and three tables of the only turn
