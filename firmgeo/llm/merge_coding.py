@@ -96,7 +96,7 @@ class MergeCode:
             self._compatible[before, token] = known
         return known
 
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+    def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word."""
         mark = _END if self._suffix else ""
         codes = []
@@ -104,7 +104,7 @@ class MergeCode:
             longest: list[tuple[int, int] | None] = [None] * (len(word) + len(mark))
             for last, match in self._tokens.iter(word + mark):  # matches with the same start come shortest first
                 longest[last + 1 - match[0]] = match
-            codes.append(tuple(self._cover(longest)))
+            codes.append(self._cover(longest))
         return codes
 
     def _cover(self, longest: list[tuple[int, int] | None]) -> list[int]:
@@ -147,7 +147,7 @@ class MergeEncoder(WordEncoder):
         if len(self._words) > _KEPT_WORDS:
             self._words.clear()
         if new := list({w for own in words for w in own if w not in self._words}):
-            self._words.update(zip(new, self._code.encode_words(new), strict=True))
+            self._words.update(zip(new, map(tuple, self._code.encode_words(new)), strict=True))
         return [[i for w in own for i in self._words[w]] for own in words]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
