@@ -15,6 +15,7 @@ from firmgeo.sources.exports import export_csv, read_export
 from pyspark.sql import functions as F
 
 from .rows import by_id, registry
+from .test_plans import plan
 
 
 def test_alerts_are_the_difference_of_the_matches(spark):
@@ -31,6 +32,8 @@ def test_alerts_are_the_difference_of_the_matches(spark):
     found = {tuple(r) for r in saved_search_alerts(old, new, requests).collect()}
     assert found == {(1, "left", "gone", False), (1, "came", "new", False), (1, "moved", "gone", True), (2, "moved", "new", True),
                      (3, "mail", "gone", True), (5, "renamed", "new", True)}
+    # Matches are decided where they are found, not gathered by search again.
+    assert "hashpartitioning(request_id" not in plan(saved_search_alerts(old, new, requests))
 
 
 def test_export_comes_back_whole(spark, tmp_path):
