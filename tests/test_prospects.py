@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from firmgeo.config import cut_lineage
 from firmgeo.functions.geo import distance_km
+from firmgeo.operators import visits
 from firmgeo.operators.alerts import SEARCHED, saved_search_alerts
 from firmgeo.operators.impute import clear_imputed
 from firmgeo.operators.sectors import survival_by_activity
@@ -104,6 +106,16 @@ def test_visits_match_plain_choice(spark):
     assert [(r["postcode"], r["added"], r["covered"]) for r in found] == expected
 
 
+def test_a_visit_stores_only_what_it_changes(spark, monkeypatch):
+    rows = [{"id": i, "cidade": "X", "uf": "PR", "cep": f"{i // 40}{i % 5}", "latitude": -24.0 + i // 40 + i % 40 / 100_000, "longitude": -50.0}
+            for i in range(80)]
+    stored = []
+    monkeypatch.setattr(visits, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    assert [r["added"] for r in visit_sites(registry(spark, rows), 5).collect()] == [40, 40]
+    places, pairs, *turns = [df.count() for df in stored]
+    assert (places, pairs) == (10, 400) and max(turns) <= 40
+
+
 def test_survival_counts_whole_years(spark):
     cols = ("release string, file_name string, record_no long, n_fields int, cnpj_basico string, cnpj_ordem string, cnpj_dv string, "
             "situacao_cadastral string, cnae_principal string, data_inicio_atividade string, data_situacao_cadastral string")
