@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import new_folder
+from ..config import cut_lineage, new_folder
 from ..operators import geocode as G
 from ..operators import search as S
 from ..operators import views as V
@@ -36,12 +36,13 @@ def _run(stream: DataFrame, state_dir: str, batch) -> None:
 
 
 def search_requests_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Answer streamed search requests once each; return all summaries so far.
 
     The stream drops request ids it has already seen with Spark's streaming
     deduplication, whose state lives in the checkpoint, so a restart answers
-    no request twice and no batch has to read earlier answers.
+    no request twice and no batch has to read earlier answers.  Each batch goes
+    through the registry once, so small files of requests are answered together.
     """
     state_dir = state_dir or new_folder(spark, "search-stream")
     results = f"{state_dir}/results"
@@ -51,6 +52,7 @@ def search_requests_stream(spark: SparkSession, tables_dir: str, state_dir: str
               .dropDuplicates(["request_id"]))
 
     def batch(df: DataFrame, epoch: int) -> None:
+        df = cut_lineage(df)  # the answer reads the requests more than once
         rows = S.search_companies(reg, df, centres)
         append_epoch(V.kpi_summary(rows, df), results, epoch)
 

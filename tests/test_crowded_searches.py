@@ -45,6 +45,22 @@ def test_crowded_answers_equal_the_single_search(spark, city, term):
         assert [r["id"] for r in joined if r["request_id"] == i] == single
 
 
+def test_equal_searches_share_one_ranking(spark, city, monkeypatch):
+    asked = spark.createDataFrame([(i, -24.0, -50.0, 3.0, 5 + i, None) for i in range(40)], ASKED)
+    met, candidates = [], S.radius_candidates
+
+    def counted(reg, centres, *more):
+        met.append(centres.count())
+        return candidates(reg, centres, *more)
+
+    monkeypatch.setattr(S, "radius_candidates", counted)
+    rows = S.radius_join(city, asked).collect()
+    assert met == [1]
+    first = [r["id"] for r in S.radius_search(city, -24.0, -50.0, 3.0, 44).collect()]
+    for i in (0, 17, 39):
+        assert [r["id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["request_id"] == i] == first[:5 + i]
+
+
 JOBS = [
     report_jobs.export_search_excel,
     report_jobs.kpi_summary,

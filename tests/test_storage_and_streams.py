@@ -119,6 +119,16 @@ def test_search_stream_equals_batch_summary(spark, sf001):
     assert rows(again.toPandas(), cols) == rows(batch.toPandas(), cols)
 
 
+def test_small_request_files_are_answered_together(spark, sf0001, tmp_path):
+    for name in ("registry", "city_centres"):
+        T.read_table(spark, sf0001, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    T.read_table(spark, sf0001, "search_requests").limit(6).repartition(3).write.parquet(str(tmp_path / "search_requests.parquet"))
+    assert len(glob.glob(str(tmp_path / "search_requests.parquet" / "part-*"))) > 1
+    state = tempfile.mkdtemp(prefix="stream-test-")
+    assert serving.search_requests_stream(spark, str(tmp_path), state_dir=state).count() == 6
+    assert len(glob.glob(f"{state}/results/epoch=*")) == 1
+
+
 def test_answer_stream_keeps_latest_and_drops_errors(spark, sf001):
     state = tempfile.mkdtemp(prefix="answer-stream-")
     cache = serving.cache_from_responses_stream(spark, sf001, state_dir=state)
