@@ -61,6 +61,33 @@ def test_equal_searches_share_one_ranking(spark, city, monkeypatch):
         assert [r["id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["request_id"] == i] == first[:5 + i]
 
 
+@pytest.mark.parametrize(("limit", "km", "in_parts"), [(7, 1.0, ["_spot"]), (400, 50.0, [])])
+def test_rows_move_once_unless_a_place_is_crowded(spark, city, monkeypatch, limit, km, in_parts):
+    ranked, top = [], S.top_per_request
+
+    def noted(*args, key="request_id", **more):
+        ranked.append(key)
+        return top(*args, key=key, **more)
+
+    monkeypatch.setattr(S, "top_per_request", noted)
+    rows = S.radius_join(city, spark.createDataFrame([(1, -23.97, -49.97, km, limit, None)], ASKED)).orderBy("rank").collect()
+    assert ranked == in_parts
+    assert [r["id"] for r in rows] == [r["id"] for r in S.radius_search(city, -23.97, -49.97, km, limit).collect()]
+
+
+def test_searches_that_find_far_more_than_their_limit_are_ranked_in_parts(spark, monkeypatch):
+    # 200 companies within a few metres of each other, none at the position of another.
+    near = registry(spark, [{"id": i, "cnpj": f"{i:014d}", "latitude": -24.0 + i * 1e-7, "longitude": -50.0} for i in range(200)])
+    asked = [(1, -24.0, -50.0, 15.0, 5, None), (2, -24.0, -50.0, 15.0, 150, None)]
+    ranked, top = [], S.top_per_request
+    monkeypatch.setattr(S, "top_per_request", lambda *args, **more: ranked.append(1) or top(*args, **more))
+    rows = S.radius_join(near, spark.createDataFrame([(i, a + i / 1e7, *rest) for i, a, *rest in asked], ASKED)).collect()
+    assert ranked == [1]
+    for i, lat, lon, km, limit, _ in asked:
+        single = [r["id"] for r in S.radius_search(near, lat + i / 1e7, lon, km, limit).collect()]
+        assert [r["id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["request_id"] == i] == single
+
+
 JOBS = [
     report_jobs.export_search_excel,
     report_jobs.kpi_summary,
