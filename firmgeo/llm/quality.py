@@ -141,9 +141,10 @@ def correction(view: View, good: np.ndarray, weights: np.ndarray, penalty: float
     common = having >= _LEAST_DOCUMENTS
     # The largest of so many differences would stay below this many deviations if all were chance.
     used = common & (np.abs(missed) >= spread * np.sqrt(2 * np.log(max(common.sum(), 2))))
-    number = (np.cumsum(used) - 1).astype(np.int32)
+    number = np.cumsum(used) - 1
     kept = used[view.feature]
-    owner, feature, m = view.owner[kept], number[view.feature[kept]], int(used.sum())
+    # Machine-sized numbers, as every step below would convert others anew.
+    owner, feature, m = view.owner[kept].astype(np.intp), number[view.feature[kept]], int(used.sum())
     # Accelerated gradient steps; a feature's step is safe if it divides by the features of all documents that have it.
     load = np.bincount(owner, minlength=n) + 1.0
     rates = 1 / (np.append(np.bincount(feature, load[owner], m), load.sum()) / 4 + penalty)
