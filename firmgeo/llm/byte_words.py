@@ -44,11 +44,18 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte range ``[start, end)``; equal bytes give equal hashes."""
-    up, down = _POWERS.get(len(data) + 1)
+def hash_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums from which ``piece_hashes`` works; one array serves all pieces of the same bytes."""
+    up, _ = _POWERS.get(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return sums
+
+
+def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hash of each byte range ``[start, end)``; equal bytes give equal hashes."""
+    _, down = _POWERS.get(len(data) + 1)
+    sums = hash_sums(data) if sums is None else sums
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 

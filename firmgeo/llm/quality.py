@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmgeo.config import cut_lineage, table_path
-from firmgeo.llm.byte_words import blocks, joined, piece_hashes, word_ranges
+from firmgeo.llm.byte_words import blocks, hash_sums, piece_hashes, word_ranges
 
 log = logging.getLogger(__name__)
 
@@ -78,11 +78,11 @@ def word_view(texts: list[bytes]) -> View:
     """The distinct words of each text and their beginnings, as hash buckets."""
     data, starts, ends, bounds = word_ranges([t.lower() for t in texts])
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds)).astype(np.uint64)
-    codes = []
+    codes, sums = [], hash_sums(data)
     for length in (*_BEGINNINGS, None):
         own = slice(None) if length is None else ends - starts > length
         upto = ends if length is None else starts[own] + length
-        codes.append(owner[own] << np.uint64(WORD_BITS) | piece_hashes(data, starts[own], upto) >> np.uint64(64 - WORD_BITS))
+        codes.append(owner[own] << np.uint64(WORD_BITS) | piece_hashes(data, starts[own], upto, sums) >> np.uint64(64 - WORD_BITS))
     codes = _distinct(np.concatenate(codes))
     return View((codes >> np.uint64(WORD_BITS)).astype(np.int32), (codes & np.uint64((1 << WORD_BITS) - 1)).astype(np.int32), len(texts))
 
@@ -92,20 +92,18 @@ def _distinct(codes: np.ndarray) -> np.ndarray:
     return codes[np.append(True, codes[1:] != codes[:-1])[: len(codes)]]
 
 
-_KINDS = [np.isin(np.arange(256), [*map(ord, chars)]) for chars in
-          ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~", " \t", "\n\r")]
+_KINDS = np.array([np.isin(np.arange(256), [*map(ord, chars)]) for chars in
+                   ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~", " \t", "\n\r")])
 _NUMBERS = len(_KINDS) + 3
 
 
 def page_numbers(texts: list[bytes]) -> np.ndarray:
     """Per text: its length, the shares of kinds of characters, word length and share of distinct words."""
-    data, offsets = joined(texts)
-    size = np.maximum(np.diff(offsets), 1)
+    size = np.maximum([len(t) for t in texts], 1)
     columns = [np.log(size)]
-    for kind in _KINDS:
-        sums = np.append(0, np.cumsum(kind[data]))
-        columns.append((sums[offsets[1:]] - sums[offsets[:-1]]) / size)
-    _, starts, ends, bounds = word_ranges(texts)
+    bytes_of = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts]).reshape(-1, 256)
+    columns += [bytes_of[:, kind].sum(axis=1) / size for kind in _KINDS]
+    data, starts, ends, bounds = word_ranges(texts)
     words = np.diff(bounds)
     owner = np.repeat(np.arange(len(texts)), words).astype(np.uint64)
     distinct = _distinct(owner << np.uint64(40) | piece_hashes(data, starts, ends) >> np.uint64(24)) >> np.uint64(40)
@@ -126,6 +124,23 @@ def _share(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
+class _Sums:
+    """Adds up the values of equal numbers; they are put in order once, so that many sums over them are fast."""
+
+    def __init__(self, numbers: np.ndarray, others: np.ndarray, size: int) -> None:
+        codes = np.sort(numbers.astype(np.uint64) << np.uint64(32) | others.astype(np.uint64))
+        numbers, self.size = codes >> np.uint64(32), size
+        self.others = (codes & np.uint64(0xFFFFFFFF)).astype(np.intp)
+        self.firsts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)])
+        self.present = numbers[self.firsts].astype(np.intp)
+        self.values = np.zeros(len(numbers))
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        """Per number, the sum of the values that its ``others`` have."""
+        np.take(values, self.others, out=self.values, mode="clip")
+        return np.bincount(self.present, np.add.reduceat(self.values, self.firsts), self.size)
+
+
 def correction(view: View, good: np.ndarray, weights: np.ndarray, penalty: float = 0.3, steps: int = 400) -> np.ndarray:
     """What to add to the weights of a logistic model so that it fits these documents; the last is the intercept.
 
@@ -143,15 +158,15 @@ def correction(view: View, good: np.ndarray, weights: np.ndarray, penalty: float
     used = common & (np.abs(missed) >= spread * np.sqrt(2 * np.log(max(common.sum(), 2))))
     number = np.cumsum(used) - 1
     kept = used[view.feature]
-    # Machine-sized numbers, as every step below would convert others anew.
-    owner, feature, m = view.owner[kept].astype(np.intp), number[view.feature[kept]], int(used.sum())
+    owner, feature, m = view.owner[kept], number[view.feature[kept]], int(used.sum())
+    by_document, by_feature = _Sums(owner, feature, n), _Sums(feature, owner, m)
     # Accelerated gradient steps; a feature's step is safe if it divides by the features of all documents that have it.
     load = np.bincount(owner, minlength=n) + 1.0
-    rates = 1 / (np.append(np.bincount(feature, load[owner], m), load.sum()) / 4 + penalty)
+    rates = 1 / (np.append(by_feature.of(load), load.sum()) / 4 + penalty)
     found = ahead = np.zeros(m + 1)
     for step in range(steps):
-        miss = _share(start + ahead[-1] + np.bincount(owner, ahead[feature], n)) - good
-        new = ahead - rates * np.append(np.bincount(feature, miss[owner], m) + penalty * ahead[:-1], miss.sum())
+        miss = _share(start + ahead[-1] + by_document.of(ahead)) - good
+        new = ahead - rates * np.append(by_feature.of(miss) + penalty * ahead[:-1], miss.sum())
         ahead = new + step / (step + 3) * (new - found)
         if np.abs(new - found).max() < 1e-4:
             found = new
