@@ -88,6 +88,23 @@ def test_searches_that_find_far_more_than_their_limit_are_ranked_in_parts(spark,
         assert [r["id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["request_id"] == i] == single
 
 
+@pytest.mark.parametrize(("filtered", "asked"), [(True, [1, 3, 4]), (False, [1, 3])])
+def test_requests_that_ask_the_same_share_a_view(spark, filtered, asked):
+    rows = [(1, "São Jorge", "pr", None, "todos", None), (2, "SAO JORGE", " PR", None, "todos", ""),
+            (3, "São Jorge", "PR", "47", "todos", None), (4, "São Jorge", "PR", None, "email", None)]
+    requests = spark.createDataFrame(rows, "request_id long, cidade string, uf string, term string, contact string, q string").withColumns(
+        {"km": F.lit(None).cast("double"), "limit_rows": F.lit(5), "latitude": F.lit(None).cast("double"), "longitude": F.lit(None).cast("double")})
+    met = []
+
+    def view(some):
+        met.extend(sorted(r["request_id"] for r in some.collect()))
+        return some.select("request_id", F.col("request_id").alias("of"))
+
+    found = {r["request_id"]: r["of"] for r in S.for_all_alike(view, requests, filtered).collect()}
+    assert met == asked
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4 if filtered else 1}
+
+
 JOBS = [
     report_jobs.export_search_excel,
     report_jobs.kpi_summary,
