@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmgeo.operators import search as S
+from firmgeo.operators import views as V
 from firmgeo.plans import report_jobs, search_jobs
 
 from .rows import registry
@@ -105,6 +106,11 @@ def test_requests_that_ask_the_same_share_a_view(spark, filtered, asked):
     assert found == {1: 1, 2: 1, 3: 3, 4: 4 if filtered else 1}
 
 
+def test_points_of_a_map_frame_move_bare_and_once(spark):
+    moved = plan(V.map_extent(registry(spark, [{"id": 1, "latitude": 1.0, "longitude": 2.0}]).withColumn("request_id", F.col("id"))))
+    assert moved.count("Exchange hashpartitioning") == 1
+
+
 JOBS = [
     report_jobs.export_search_excel,
     report_jobs.kpi_summary,
